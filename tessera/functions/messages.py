@@ -93,7 +93,7 @@ def parse_clicks(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     parsed = feed.select(*cols, *([] if "value" in cols else ["value"]), m.alias("_m"))
     uid = F.col("_m.uid")
     cc = F.col("_m.click_count")
-    cc_ok = cc.isNotNull() & (cc == F.floor(cc))
+    cc_ok = cc.isNotNull() & (cc == F.floor(cc)) & cc.try_cast("long").isNotNull()
     is_object = F.json_object_keys(F.col("value")).isNotNull()
     reason = (F.when(uid.isNotNull() & cc_ok, F.lit(None).cast("string"))
               .when(~F.coalesce(is_object, F.lit(False)), F.lit("not_json_object"))
@@ -103,9 +103,9 @@ def parse_clicks(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return parsed.select(
         *cols,
         F.lower(F.trim(uid)).alias("uid"),
-        F.when(cc_ok, cc.cast("long")).alias("clicks"),
+        F.when(cc_ok, cc.try_cast("long")).alias("clicks"),
         F.lower(F.trim(F.col("_m.os_type"))).alias("os_type"),
-        F.when(et.rlike(DIGITS), et.cast("decimal(20,0)").cast("long")).alias("event_ms"),
+        F.when(et.rlike(DIGITS), et.try_cast("long")).alias("event_ms"),
         reason.alias("reason"),
     )
 
