@@ -47,8 +47,26 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
 
 
 def run(stream: DataFrame, checkpoint: str, mode: str, batch_fn=None, fmt: str | None = None,
-        path: str | None = None, query_name: str | None = None) -> StreamingQuery:
-    """Run a query over all currently available input and wait for it to stop."""
+        path: str | None = None, query_name: str | None = None, conf: dict | None = None) -> StreamingQuery:
+    """Run a query over all currently available input and wait for it to stop.
+
+    ``conf`` holds session settings applied while the query starts (the engine keeps
+    them in the checkpoint, so restarts use the same values)."""
+    spark = stream.sparkSession
+    saved = {k: spark.conf.get(k, None) for k in (conf or {})}
+    for k, v in (conf or {}).items():
+        spark.conf.set(k, v)
+    try:
+        return _run(stream, checkpoint, mode, batch_fn, fmt, path, query_name)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def _run(stream, checkpoint, mode, batch_fn, fmt, path, query_name) -> StreamingQuery:
     w = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if query_name:
         w = w.queryName(query_name)
@@ -88,6 +106,8 @@ def observed(q: StreamingQuery, name: str, field: str) -> int:
     total = 0
     for p in q.recentProgress or []:
         m = (p.get("observedMetrics") or {}).get(name)
-        if m is not None and m.get(field) is not None:
-            total += int(m.get(field))
+        if m is not None:
+            values = m.asDict() if hasattr(m, "asDict") else dict(m)
+            if values.get(field) is not None:
+                total += int(values[field])
     return total
