@@ -155,7 +155,7 @@ FROM w
 
 def file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One document per text file: the lower-cased white-space tokens of its lines."""
-    lines = read_table(spark, data_dir, "text_lines")
+    lines = read_table(spark, data_dir, "text_lines", spread=True)
     return (lines.select("file", F.explode(words(F.col("line"), unicode_space=False)).alias("term"))
             .groupBy("file").agg(F.collect_list("term").alias("tokens")))
 
@@ -182,7 +182,7 @@ def word2vec_synonyms(spark: SparkSession, data_dir: str, word: str = "lorv", si
                       seed: int = 42) -> DataFrame:
     """Word vectors of size 100 trained on the text lines (lower-cased white-space
     tokens, whole lines) and the ``n`` nearest words to ``word`` by cosine similarity."""
-    lines = read_table(spark, data_dir, "text_lines").select(words(F.col("line"), unicode_space=False).alias("tokens"))
+    lines = read_table(spark, data_dir, "text_lines", spread=True).select(words(F.col("line"), unicode_space=False).alias("tokens"))
     w2v = Word2Vec(vectorSize=size, minCount=5, seed=seed, inputCol="tokens", outputCol="vec",
                    numPartitions=max(1, spark.sparkContext.defaultParallelism // 2), maxIter=1)
     model = w2v.fit(lines.where(F.size("tokens") > 0))

@@ -53,12 +53,11 @@ def concat_by_key(df: DataFrame, key: str, value: str, order_by: str, sep: str =
 
 
 def share_of_total(df: DataFrame, col: str, name: str) -> DataFrame:
-    """Add ``col / sum(col)`` over all rows. The total is a one-row aggregate that is
-    broadcast (its size is one row), so no single-partition window is needed."""
-    total = df.agg(F.sum(col).alias("_total"))
-    return (df.crossJoin(F.broadcast(total))
-            .withColumn(name, F.when(F.col("_total") != 0, F.col(col) / F.col("_total")))
-            .drop("_total"))
+    """Add ``col / sum(col)`` over all rows. The total is one number, computed by a
+    partial aggregate and used as a literal, so no single-partition window is needed."""
+    total = df.agg(F.sum(col)).collect()[0][0]
+    share = F.col(col) / F.lit(total) if total else F.lit(None).cast("double")
+    return df.withColumn(name, share)
 
 
 def grand_total(df: DataFrame, value: str) -> DataFrame:

@@ -35,7 +35,7 @@ WITH parsed AS (
 
 
 def _clicks(spark: SparkSession, data_dir: str, extra=("ts",)) -> DataFrame:
-    return valid_clicks(read_table(spark, data_dir, "click_feed"), extra=list(extra))
+    return valid_clicks(read_table(spark, data_dir, "click_feed", spread=True), extra=list(extra))
 
 
 def chi_square_os_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ LAG_BUCKETS = [("<0s", None, 0), ("0-9s", 0, 10), ("10-59s", 10, 60), ("1-59m",
 
 def click_event_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late click events arrive: record time minus event time, in buckets."""
-    feed = read_table(spark, data_dir, "click_feed")
+    feed = read_table(spark, data_dir, "click_feed", spread=True)
     p = (parse_clicks(feed, keep=IDENTITY + ["ts"]).where(F.col("event_ms").isNotNull())
          .select(*IDENTITY, "ts", "event_ms").dropDuplicates(IDENTITY))
     lag = F.floor((F.unix_micros("ts") - F.col("event_ms") * 1000) / F.lit(1_000_000)).cast("long")

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.messages import IDENTITY, parse_orders, valid_orders
 from ..operators import keyed, ranking, sampling, sketches
-from ..session import run_dir
+from ..session import run_dir, work_root
 from ..sources import files
 from ..tables import read_table
 
@@ -45,7 +46,7 @@ WITH parsed AS (
 
 
 def _orders(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
-    return valid_orders(read_table(spark, data_dir, "order_feed"), extra=extra)
+    return valid_orders(read_table(spark, data_dir, "order_feed", spread=True), extra=extra)
 
 
 # --- order totals -----------------------------------------------------------------
@@ -58,15 +59,22 @@ def order_totals(valid: DataFrame) -> DataFrame:
 def order_totals_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the order feed with a declared schema, quarantine invalid records with
     their reason, write the per-product totals table and return it."""
-    feed = read_table(spark, data_dir, "order_feed")
+    feed = read_table(spark, data_dir, "order_feed", spread=True)
     out = run_dir(spark, "order_totals_batch")
-    parsed = parse_orders(feed, keep=IDENTITY + ["ts", "value"])
-    files.write_quarantine(parsed.where(F.col("reason").isNotNull())
-                           .select(*IDENTITY, "ts", "value", "reason"),
-                           os.path.join(out, "quarantine"))
-    valid = (parsed.where(F.col("reason").isNull()).select(*IDENTITY, "product_id", "price")
-             .dropDuplicates(IDENTITY))
-    return files.write_parquet(order_totals(valid), os.path.join(out, "totals"))
+    # Parse once for both outputs: keep the raw text only for rejected records, and
+    # keep the narrow parsed rows (spilling to disk if needed) until both are written.
+    parsed = (parse_orders(feed, keep=IDENTITY + ["ts", "value"])
+              .withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        files.write_quarantine(parsed.where(F.col("reason").isNotNull())
+                               .select(*IDENTITY, "ts", "value", "reason"),
+                               os.path.join(out, "quarantine"))
+        valid = (parsed.where(F.col("reason").isNull()).select(*IDENTITY, "product_id", "price")
+                 .dropDuplicates(IDENTITY))
+        return files.write_parquet(order_totals(valid), os.path.join(out, "totals"))
+    finally:
+        parsed.unpersist()
 
 
 ORDER_TOTALS_SQL = VALID_ORDERS_SQL + """
@@ -79,7 +87,7 @@ FROM valid_orders GROUP BY product_id
 
 def order_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each (topic, partition, offset) once, all six columns, values untouched."""
-    return read_table(spark, data_dir, "order_feed").dropDuplicates(IDENTITY)
+    return read_table(spark, data_dir, "order_feed", spread=True).dropDuplicates(IDENTITY)
 
 
 ORDER_DEDUPE_SQL = """
@@ -90,7 +98,7 @@ SELECT DISTINCT topic, "partition", "offset", ts, key, value FROM order_feed
 def order_feed_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed columnar copy of the valid order records, partitioned by event date, with
     invalid values quarantined under their partition and offset."""
-    feed = read_table(spark, data_dir, "order_feed")
+    feed = read_table(spark, data_dir, "order_feed", spread=True)
     out = run_dir(spark, "order_feed_to_parquet")
     parsed = parse_orders(feed, keep=IDENTITY + ["ts", "value"])
     files.write_quarantine(parsed.where(F.col("reason").isNotNull())
@@ -115,12 +123,14 @@ SELECT "partition", "offset", ts, product_id, price FROM valid_orders
 
 def order_hot_product_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: valid orders, share of all orders and of all sales, dense rank by orders."""
-    per = order_totals(_orders(spark, data_dir))
-    totals = per.agg(F.sum("orders").alias("_all_orders"), F.sum("total_price").alias("_all_sales"))
-    shared = (per.crossJoin(F.broadcast(totals))
-              .select("product_id", "orders",
-                      (F.col("orders") / F.col("_all_orders")).alias("order_share"),
-                      F.when(F.col("_all_sales") != 0, F.col("total_price") / F.col("_all_sales")).alias("sales_share")))
+    # one row per product; written once so the size check and the final plan reuse it
+    work_root(spark)
+    per = order_totals(_orders(spark, data_dir)).checkpoint(eager=True)
+    all_orders, all_sales = per.agg(F.sum("orders"), F.sum("total_price")).collect()[0]
+    shared = per.select("product_id", "orders",
+                        (F.col("orders") / F.lit(all_orders)).alias("order_share"),
+                        (F.col("total_price") / F.lit(all_sales) if all_sales else F.lit(None).cast("double"))
+                        .alias("sales_share"))
     return ranking.dense_rank_desc(shared, "orders", "rank").select(
         "product_id", "orders", "order_share", "sales_share", "rank")
 
@@ -277,7 +287,7 @@ def partition_profile(spark: SparkSession, data_dir: str, parts: int = 8) -> Dat
     """Rows per partition after repartitioning the order feed into ``parts`` parts:
     round-robin, hashed on the record identity, and hashed on the product (which
     exposes the hot product), plus the effect of coalescing to half as many parts."""
-    feed = read_table(spark, data_dir, "order_feed").select(*IDENTITY, "value")
+    feed = read_table(spark, data_dir, "order_feed", spread=True).select(*IDENTITY, "value")
     parsed = parse_orders(feed, keep=IDENTITY)
     layouts = {
         "round_robin": parsed.repartition(parts),

@@ -20,7 +20,7 @@ from ..tables import read_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines")
+    return read_table(spark, data_dir, "text_lines", spread=True)
 
 
 def token_counts(lines: DataFrame, tokens, name: str = "word") -> DataFrame:
@@ -110,10 +110,11 @@ def tf_idf_terms(spark: SparkSession, data_dir: str, min_doc_freq: int = 2) -> D
     lines = _lines(spark, data_dir)
     pairs = lines.select("file", F.explode(words(F.col("line"), unicode_space=False)).alias("term")).distinct()
     df_t = pairs.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    docs = lines.agg(F.count_distinct("file").alias("_docs"))
+    # the document count is one number, read once and used as a literal
+    docs = lines.agg(F.count_distinct("file")).collect()[0][0]
     idf = F.when(F.col("df") < min_doc_freq, F.lit(0.0)).otherwise(
-        F.log((F.col("_docs") + 1) / (F.col("df") + 1)))
-    return df_t.crossJoin(F.broadcast(docs)).select("term", F.col("df").cast("long"), idf.alias("idf"))
+        F.log((F.lit(docs) + 1) / (F.col("df") + 1)))
+    return df_t.select("term", F.col("df").cast("long"), idf.alias("idf"))
 
 
 TF_IDF_TERMS_SQL = r"""

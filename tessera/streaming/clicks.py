@@ -88,7 +88,7 @@ def run_clicks_per_os_hour(feed: DataFrame, work: str, batch_feed: DataFrame, de
 
 def clicks_per_os_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = common.table_stream(spark, data_dir, "click_feed")
-    return run_clicks_per_os_hour(feed, run_dir(spark, "clicks_per_os_hour"), read_table(spark, data_dir, "click_feed"))
+    return run_clicks_per_os_hour(feed, run_dir(spark, "clicks_per_os_hour"), read_table(spark, data_dir, "click_feed", spread=True))
 
 
 # --- idle-timeout runs per user ------------------------------------------------------------

@@ -22,9 +22,24 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read a table. ``spread=True`` is for inputs whose per-row work is heavy (JSON,
+    regexes, tokenising): see :func:`spread_small_input`."""
     prepare(spark)
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_small_input(df) if spread else df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large table is read as many splits and this is a no-op; a file stored as a single
+    row group is read by one task, so its rows are dealt round-robin to all cores before
+    the expensive per-row parsing."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def register_views(spark: SparkSession, data_dir: str, names=TABLES) -> None:
