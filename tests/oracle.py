@@ -10,17 +10,16 @@ import os
 
 import duckdb
 
-from tessera.tables import TABLES
 
 
 @functools.lru_cache(maxsize=8)
 def duck_for(data_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for fname in sorted(os.listdir(data_dir)):
+        if fname.endswith(".parquet"):
+            name = fname[: -len(".parquet")]
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(data_dir, fname)}')")
     return con
 
 
