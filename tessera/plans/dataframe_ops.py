@@ -101,8 +101,11 @@ def sort_within_partitions(spark, data_dir, parts: int = 8):
 def observed_metrics(spark, data_dir):
     """Row count and total gathered as side metrics while the orders are written out
     (here to a no-op sink), then returned as one row."""
+    # The observation lives in a child session (same cluster, own SQL state), so the
+    # listener it registers never reaches closures that later jobs ship to executors.
+    child = spark.newSession()
     obs = Observation("orders_written")
-    o = _t(spark, data_dir, "orders").observe(obs, F.count(F.lit(1)).alias("orders"),
+    o = _t(child, data_dir, "orders").observe(obs, F.count(F.lit(1)).alias("orders"),
                                                F.sum("o_totalprice").alias("total"))
     o.write.format("noop").mode("overwrite").save()
     m = obs.get

@@ -500,7 +500,7 @@ def cte_derived_table(spark, data_dir):
 # --- projections, filters, predicates ------------------------------------------------------------
 
 PROJECT_SQL = """
-SELECT l_orderkey AS order_key, l_linenumber + 1 AS next_line, round(l_extendedprice * (1 - l_discount), 2) AS net
+SELECT l_orderkey AS order_key, l_linenumber + 1 AS next_line, l_extendedprice * (1 - l_discount) AS net
 FROM lineitem
 """
 
