@@ -10,8 +10,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, HashingTF, RegexTokenizer, Word2Vec
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF, RegexTokenizer, Word2Vec
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -153,22 +153,33 @@ FROM w
 
 # --- topics and word vectors -------------------------------------------------------------------
 
-def file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One document per text file: the lower-cased white-space tokens of its lines."""
+def file_term_counts(spark: SparkSession, data_dir: str, vocab_size: int) -> tuple[DataFrame, list[str]]:
+    """One row per text file with a dense vector of its counts of the ``vocab_size``
+    most frequent terms.
+
+    Counts are aggregated per (file, term) first, so a file never gathers its tokens;
+    it gathers at most ``vocab_size`` (index, count) pairs."""
     lines = read_table(spark, data_dir, "text_lines", spread=True)
-    return (lines.select("file", F.explode(words(F.col("line"), unicode_space=False)).alias("term"))
-            .groupBy("file").agg(F.collect_list("term").alias("tokens")))
+    toks = lines.select("file", F.explode(words(F.col("line"), unicode_space=False)).alias("term"))
+    per = toks.groupBy("file", "term").agg(F.count(F.lit(1)).alias("n")).persist()
+    top = (per.groupBy("term").agg(F.sum("n").alias("total"))
+           .orderBy(F.col("total").desc(), "term").limit(vocab_size).collect())
+    vocab = [r["term"] for r in top]
+    index = spark.createDataFrame(list(enumerate(vocab)), "idx int, term string")
+    counts = per.join(F.broadcast(index), "term").groupBy("file").agg(
+        F.map_from_entries(F.collect_list(F.struct("idx", F.col("n").cast("double")))).alias("m"))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(len(vocab) - 1)),
+                        lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit(0.0)))
+    return counts.select("file", array_to_vector(dense).alias("features")), vocab
 
 
 def lda_topics(spark: SparkSession, data_dir: str, k: int = 10, iterations: int = 10, top: int = 3,
-               seed: int = 1) -> DataFrame:
+               seed: int = 1, vocab_size: int = 5000) -> DataFrame:
     """Ten topics over the text files as documents. One row per (file, topic): the
     file's weight on the topic and the topic's three top terms."""
-    docs = file_documents(spark, data_dir)
-    cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=1 << 18, minDF=1.0).fit(docs)
-    counts = cv.transform(docs)
+    counts, vocab_terms = file_term_counts(spark, data_dir, vocab_size)
     model = LDA(k=k, maxIter=iterations, seed=seed, optimizer="online").fit(counts)
-    vocab = spark.createDataFrame(list(enumerate(cv.vocabulary)), "idx int, term string")
+    vocab = spark.createDataFrame(list(enumerate(vocab_terms)), "idx int, term string")
     topics = (model.describeTopics(top).select("topic", F.posexplode("termIndices").alias("pos", "idx"))
               .join(F.broadcast(vocab), "idx")
               .groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("pos", "term"))).alias("_t"))

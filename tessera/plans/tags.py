@@ -40,7 +40,7 @@ TAG_FRAME_SQL = VALID_TAGS_SQL + "SELECT cons_no, org_no, tag_code FROM valid_ta
 def tag_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One basket per consumer: its distinct tags."""
     parsed = parse_tags(read_table(spark, data_dir, "tag_lines")).where(F.col("reason").isNull())
-    return parsed.groupBy("cons_no").agg(F.array_distinct(F.collect_list("tag_code")).alias("items"))
+    return parsed.groupBy("cons_no").agg(F.collect_set("tag_code").alias("items"))
 
 
 def _fp_model(spark: SparkSession, data_dir: str, min_support: float, min_confidence: float = 0.3):
