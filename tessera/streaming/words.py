@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import split_on
+from ..functions.text import words as white_space_words
+from ..operators.ranking import join_small
 from ..session import run_dir
 from ..sources import kv
+from ..tables import read_table
 from . import common
 
 
@@ -89,3 +92,82 @@ WITH t AS (SELECT unnest(string_split(line, ' ')) AS w FROM text_lines)
 SELECT CASE WHEN w IN ('lorv', 'ka', 'ren') THEN NULL ELSE w END AS word, count(*)::BIGINT AS count
 FROM t WHERE w <> '' GROUP BY 1
 """
+
+
+# --- SQL per batch, and a stream joined to a static table ----------------------------------------
+
+BATCH_WORD_COUNT_SQL = """
+SELECT word, count(*) AS count FROM (SELECT explode(split(line, ' ')) AS word FROM {view}) WHERE word <> ''
+GROUP BY word
+"""
+
+
+def run_batch_sql_word_count(lines: DataFrame, work: str) -> DataFrame:
+    """Each micro-batch registered as a view in its own session and counted with SQL;
+    the per-batch counts are stored under the batch id and summed on read."""
+    spark = lines.sparkSession
+    table = os.path.join(work, "batch_counts")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        view = f"lines_batch_{batch_id}"
+        batch.createOrReplaceTempView(view)
+        kv.append_batch(batch.sparkSession.sql(BATCH_WORD_COUNT_SQL.format(view=view)), table, batch_id)
+
+    common.run(lines, os.path.join(work, "checkpoint"), "append", per_batch)
+    if not kv.has_data(spark, table):
+        return spark.createDataFrame([], "word string, count bigint")
+    return kv.read_all(spark, table).groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def stream_batch_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = common.table_stream(spark, data_dir, "text_lines")
+    return run_batch_sql_word_count(lines, run_dir(spark, "stream_batch_sql"))
+
+
+def word_scores(docs: DataFrame) -> DataFrame:
+    """A static score per word: the mean label of the labelled texts that use it
+    (lower-cased white-space tokens, each text counted once per word)."""
+    labelled = docs.dropDuplicates(["id"]).where(F.col("label").isNotNull() & F.col("text").isNotNull())
+    toks = labelled.select("id", "label", F.explode(F.array_distinct(white_space_words(F.col("text"), unicode_space=False)))
+                           .alias("word"))
+    return toks.groupBy("word").agg(F.avg("label").alias("score"))
+
+
+def run_static_join_top_words(lines: DataFrame, scores: DataFrame, work: str, k: int = 5) -> DataFrame:
+    """Running counts of lower-cased words from a stream of lines, joined to a static
+    score table; the ``k`` words with the largest score x count."""
+    spark = lines.sparkSession
+    store = os.path.join(work, "kv_word_counts")
+    scores = scores.checkpoint(eager=True)
+    toks = lines.select(F.explode(white_space_words(F.col("line"), unicode_space=False)).alias("word"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+        merge_increments(counts, store, ["word"], "count", batch_id)
+
+    common.run(toks, os.path.join(work, "checkpoint"), "append", write)
+    if not kv.has_data(spark, store):
+        return spark.createDataFrame([], "word string, count bigint, score double, weight double")
+    counts = kv.read_latest(spark, store, ["word"])
+    joined = join_small(counts, scores, "word").withColumn("weight", F.col("score") * F.col("count"))
+    return joined.orderBy(F.col("weight").desc(), "word").limit(k).select(
+        "word", F.col("count").cast("long"), "score", "weight")
+
+
+def stream_static_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    scores = word_scores(read_table(spark, data_dir, "labelled_docs"))
+    lines = common.table_stream(spark, data_dir, "text_lines")
+    return run_static_join_top_words(lines, scores, run_dir(spark, "stream_static_join"))
+
+
+STREAM_STATIC_JOIN_SQL = r"""
+WITH d AS (SELECT DISTINCT ON (id) * FROM labelled_docs),
+s AS (SELECT word, avg(label) AS score FROM (
+        SELECT DISTINCT id, label, unnest(list_filter(regexp_split_to_array(lower(text), '\s+'), lambda x: x <> '')) AS word
+        FROM d WHERE label IS NOT NULL AND text IS NOT NULL) GROUP BY word),
+c AS (SELECT word, count(*) AS count FROM (
+        SELECT unnest(list_filter(regexp_split_to_array(lower(line), '\s+'), lambda x: x <> '')) AS word FROM text_lines)
+      GROUP BY word)
+SELECT word, count::BIGINT AS count, score, score * count AS weight FROM c JOIN s USING (word)
+ORDER BY weight DESC, word LIMIT 5
+"""

@@ -90,3 +90,9 @@ def test_combine_feeds(spark, sf001):
 
 def test_blocklist(spark, sf001):
     assert_same(words.stream_word_blocklist(spark, sf001), duck_for(sf001), words.STREAM_WORD_BLOCKLIST_SQL)
+
+
+def test_batch_sql_and_static_join(spark, sf001):
+    from tessera.plans import text
+    assert_same(words.stream_batch_sql(spark, sf001), duck_for(sf001), text.WORD_COUNT_SQL)
+    assert_same(words.stream_static_join(spark, sf001), duck_for(sf001), words.STREAM_STATIC_JOIN_SQL)
