@@ -328,11 +328,15 @@ def top_k(spark, data_dir):
     return run_sql(spark, data_dir, TOP_K_SQL)
 
 
-KEY_RANGE_FILTER_SQL = "SELECT o_orderkey, o_custkey FROM orders WHERE o_orderkey BETWEEN 1000 AND 2000"
+KEY_RANGE_FILTER_SQL = """
+SELECT o_orderkey, o_orderdate FROM orders
+WHERE o_orderdate BETWEEN TIMESTAMP'1995-01-01 00:00:00' AND TIMESTAMP'1995-12-31 23:59:59'
+"""
 
 
 def key_range_filter(spark, data_dir):
-    """Orders in an inclusive key range; the range predicate is pushed to the scan."""
+    """Orders whose date lies in an inclusive range (one calendar year); the range
+    predicate is pushed to the scan, where row-group statistics skip other years."""
     return run_sql(spark, data_dir, KEY_RANGE_FILTER_SQL)
 
 
@@ -510,13 +514,14 @@ def project(spark, data_dir):
 
 
 FILTER_ROWS_SQL = """
-SELECT o_orderkey FROM orders
-WHERE o_orderkey % 3 = 0 AND o_orderstatus = 'O' AND o_totalprice BETWEEN 1000 AND 200000 AND o_custkey IS NOT NULL
+SELECT o_orderkey, o_orderpriority FROM orders
+WHERE o_orderstatus = 'O' AND o_totalprice BETWEEN 1000 AND 200000 AND o_custkey IS NOT NULL
 """
 
 
 def filter_rows(spark, data_dir):
-    """Orders kept by modulo, equality, range and not-null tests (pushed to the scan)."""
+    """Open orders of moderate size with a customer: equality, range and not-null tests,
+    all pushed to the scan."""
     return run_sql(spark, data_dir, FILTER_ROWS_SQL)
 
 

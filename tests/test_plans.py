@@ -21,7 +21,7 @@ def test_order_totals_prunes_and_stays_jvm(spark, sf001):
 
 def test_key_range_filter_pushed(spark, sf001):
     plan = _plan(relational.key_range_filter(spark, sf001))
-    assert "PushedFilters: [IsNotNull(o_orderkey), GreaterThanOrEqual(o_orderkey,1000)" in plan
+    assert "PushedFilters: [IsNotNull(o_orderdate), GreaterThanOrEqual(o_orderdate," in plan
 
 
 def test_no_single_partition_window_for_ranks(spark, sf001):
