@@ -19,6 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 FEED_SCHEMA = "topic string, partition int, offset bigint, ts timestamp, key string, value string"
 
+# State of every query lives in RocksDB (on local disk of each executor, checkpointed to
+# the query's checkpoint folder), so de-duplication and aggregation state can grow past
+# executor memory.
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass":
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
 
 def topic_stream(spark: SparkSession, servers: str, topics: str, starting: str = "earliest") -> DataFrame:
     """Subscribe to message-bus topics from the earliest offset, as feed rows."""
@@ -53,8 +59,9 @@ def run(stream: DataFrame, checkpoint: str, mode: str, batch_fn=None, fmt: str |
     ``conf`` holds session settings applied while the query starts (the engine keeps
     them in the checkpoint, so restarts use the same values)."""
     spark = stream.sparkSession
-    saved = {k: spark.conf.get(k, None) for k in (conf or {})}
-    for k, v in (conf or {}).items():
+    conf = {**STATE_STORE, **(conf or {})}
+    saved = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
         spark.conf.set(k, v)
     try:
         return _run(stream, checkpoint, mode, batch_fn, fmt, path, query_name)
