@@ -23,7 +23,9 @@ FEED_SCHEMA = "topic string, partition int, offset bigint, ts timestamp, key str
 # the query's checkpoint folder), so de-duplication and aggregation state can grow past
 # executor memory.
 STATE_STORE = {"spark.sql.streaming.stateStore.providerClass":
-               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+               # commit a change log per batch instead of uploading a snapshot each time
+               "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 
 
 def topic_stream(spark: SparkSession, servers: str, topics: str, starting: str = "earliest") -> DataFrame:
@@ -59,7 +61,9 @@ def run(stream: DataFrame, checkpoint: str, mode: str, batch_fn=None, fmt: str |
     ``conf`` holds session settings applied while the query starts (the engine keeps
     them in the checkpoint, so restarts use the same values)."""
     spark = stream.sparkSession
-    conf = {**STATE_STORE, **(conf or {})}
+    # a state store the session chose explicitly is kept
+    defaults = {k: v for k, v in STATE_STORE.items() if spark.conf.get(k, None) is None}
+    conf = {**defaults, **(conf or {})}
     saved = {k: spark.conf.get(k, None) for k in conf}
     for k, v in conf.items():
         spark.conf.set(k, v)
