@@ -219,13 +219,11 @@ def pivot(spark, data_dir):
 
 
 HISTOGRAM_SQL = """
-WITH b AS (SELECT min(o_totalprice) AS lo, max(o_totalprice) AS hi FROM orders),
-o AS (
-  SELECT CASE WHEN b.hi = b.lo THEN 0
-              ELSE least(CAST(floor((o_totalprice - b.lo) / ((b.hi - b.lo) / 10)) AS INT), 9) END AS bucket
-  FROM orders, b WHERE o_totalprice IS NOT NULL
-)
-SELECT bucket, count(*) AS orders FROM o GROUP BY bucket
+SELECT bucket, count(*) AS orders FROM (
+  SELECT CASE WHEN hi = lo THEN 0 ELSE least(CAST(floor((o_totalprice - lo) / ((hi - lo) / 10)) AS INT), 9) END AS bucket
+  FROM (SELECT o_totalprice, (SELECT min(o_totalprice) FROM orders) AS lo, (SELECT max(o_totalprice) FROM orders) AS hi
+        FROM orders WHERE o_totalprice IS NOT NULL))
+GROUP BY bucket
 """
 
 
