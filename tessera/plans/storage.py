@@ -209,10 +209,13 @@ def orders_table_lifecycle(spark, data_dir):
     spark.sql(f"INSERT INTO {t} PARTITION (o_orderstatus = 'F') SELECT o_orderkey, o_totalprice FROM orders "
               f"WHERE o_orderstatus = 'F'")
     steps.append(("insert_static", spark.table(t).count()))
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    spark.sql(f"INSERT OVERWRITE TABLE {t} PARTITION (o_orderstatus) SELECT o_orderkey, o_totalprice, o_orderstatus "
-              f"FROM orders WHERE o_orderstatus <> 'F'")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {t} PARTITION (o_orderstatus) SELECT o_orderkey, o_totalprice, "
+                  f"o_orderstatus FROM orders WHERE o_orderstatus <> 'F'")
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     steps.append(("insert_dynamic", spark.table(t).count()))
     spark.sql(f"CREATE TABLE {big} (o_orderkey BIGINT, o_totalprice DOUBLE) USING parquet "
               f"LOCATION '{os.path.join(base, 'big')}'")

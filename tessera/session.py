@@ -53,19 +53,17 @@ def prepare(spark: SparkSession) -> SparkSession:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``; if the session has none, one is set under the
-    warehouse folder so that every job of this session agrees on it."""
+    Read from ``spark.checkpoint.dir``; if the session has none, a folder under the
+    warehouse location is used (and given to the context for ``checkpoint()``)."""
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
+        # The setting cannot change once the context runs; the same folder is derived
+        # from the warehouse location on every call and handed to the context instead.
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         if warehouse.startswith("file:"):
             warehouse = warehouse[len("file:"):]
         root = os.path.join(warehouse, "_tessera_work")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    try:
         spark.sparkContext.setCheckpointDir(root)
-    except Exception:  # connect sessions have no SparkContext
-        pass
     return root
 
 
