@@ -126,8 +126,10 @@ def feature_hash(spark, data_dir):
 
 
 def one_hot(spark, data_dir):
-    """Nations one-hot encoded (fitted; the last category dropped)."""
-    c = _t(spark, data_dir, "customer").select("c_custkey", F.col("c_nationkey").cast("double").alias("nation"))
+    """Nations one-hot encoded (fitted; the last category dropped; customers without a
+    nation are left out)."""
+    c = (_t(spark, data_dir, "customer").where(F.col("c_nationkey").isNotNull())
+         .select("c_custkey", F.col("c_nationkey").cast("double").alias("nation")))
     model = OneHotEncoder(inputCols=["nation"], outputCols=["v"], dropLast=True).fit(c)
     arr = vector_to_array("v")
     return model.transform(c).select("c_custkey", "nation", F.size(arr).alias("width"),
@@ -144,7 +146,11 @@ def assemble_and_slice(spark, data_dir):
     return s.select("l_orderkey", "l_linenumber", arr[0].alias("quantity"), arr[1].alias("discount"))
 
 
-ASSEMBLE_AND_SLICE_SQL = "SELECT l_orderkey, l_linenumber, l_quantity AS quantity, l_discount AS discount FROM lineitem"
+ASSEMBLE_AND_SLICE_SQL = """
+SELECT l_orderkey, l_linenumber, coalesce(l_quantity, 'NaN'::DOUBLE) AS quantity,
+       coalesce(l_discount, 'NaN'::DOUBLE) AS discount
+FROM lineitem
+"""
 
 
 def impute(spark, data_dir):
@@ -184,9 +190,18 @@ def quantile_bins(spark, data_dir, buckets: int = 4):
     return q.fit(o).transform(o)
 
 
+def usable_embeddings(spark, data_dir) -> DataFrame:
+    """Embeddings with a full vector: not null, no missing coordinate, and of the most
+    common length (rows that fail are left out of vector learning)."""
+    e = _t(spark, data_dir, "embeddings")
+    ok = e.where(F.col("embedding").isNotNull() & F.forall("embedding", lambda x: x.isNotNull()))
+    dim = ok.groupBy(F.size("embedding").alias("n")).count().orderBy(F.col("count").desc(), "n").first()
+    return ok.where(F.size("embedding") == (dim["n"] if dim else 0))
+
+
 def _emb(spark, data_dir):
-    return _t(spark, data_dir, "embeddings").select("vec_id", "label",
-                                                    array_to_vector(F.col("embedding").cast("array<double>")).alias("v"))
+    return usable_embeddings(spark, data_dir).select(
+        "vec_id", "label", array_to_vector(F.col("embedding").cast("array<double>")).alias("v"))
 
 
 def scale_features(spark, data_dir):

@@ -35,14 +35,16 @@ ADD_ROW_ID_SQL = "SELECT row_number() OVER (ORDER BY c_custkey) AS row_id, c_cus
 def sort_rows(spark, data_dir):
     """Customers in (segment ascending, balance descending with nulls first, key) order,
     with their position: a range-partitioned sort plus per-partition offsets."""
-    c = _t(spark, data_dir, "customer").select("c_custkey", "c_mktsegment", "c_acctbal")
-    order = [F.col("c_mktsegment").asc(), F.col("c_acctbal").desc_nulls_first(), F.col("c_custkey").asc()]
-    return rowid.add_row_id(c, order, name="position")
+    c = _t(spark, data_dir, "customer").select("c_custkey", "c_mktsegment", "c_acctbal", "c_name")
+    order = [F.col("c_mktsegment").asc(), F.col("c_acctbal").desc_nulls_first(), F.col("c_custkey").asc(),
+             F.col("c_name").asc()]
+    return rowid.add_row_id(c, order, name="position").drop("c_name")
 
 
 SORT_ROWS_SQL = """
 SELECT c_custkey, c_mktsegment, c_acctbal,
-       row_number() OVER (ORDER BY c_mktsegment ASC, c_acctbal DESC NULLS FIRST, c_custkey) AS position
+       row_number() OVER (ORDER BY c_mktsegment ASC NULLS FIRST, c_acctbal DESC NULLS FIRST, c_custkey NULLS FIRST,
+                                   c_name NULLS FIRST) AS position
 FROM customer
 """
 
@@ -78,13 +80,13 @@ SELECT event_type, c_mktsegment, count(*) AS events FROM events JOIN customer ON
 def sliding_blocks(spark, data_dir, size: int = 3):
     """Blocks of three consecutive event values in (time, id) order."""
     e = _t(spark, data_dir, "events").select("ts", "event_id", "value")
-    return joins.sliding_blocks(e, [F.col("ts"), F.col("event_id")], "value", size)
+    return joins.sliding_blocks(e, [F.col("ts"), F.col("event_id"), F.col("value")], "value", size)
 
 
 SLIDING_BLOCKS_SQL = """
 SELECT block, values FROM (
   SELECT row_number() OVER w AS block, list(value) OVER (w ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING) AS values
-  FROM events WINDOW w AS (ORDER BY ts, event_id)
+  FROM events WINDOW w AS (ORDER BY ts NULLS FIRST, event_id, value NULLS FIRST)
 ) WHERE len(values) = 3
 """
 
@@ -199,10 +201,17 @@ CUSTOM_AGGREGATE_SQL = "SELECT l_orderkey, median(l_discount) AS median_discount
 
 def _norms(batches):
     for pdf in batches:
-        arr = np.stack(pdf["embedding"].to_numpy()) if len(pdf) else np.zeros((0, 1))
-        yield pd.DataFrame({"vec_id": pdf["vec_id"],
-                            "norm": np.sqrt((arr.astype(np.float64) ** 2).sum(axis=1)) if len(pdf) else [],
-                            "top_dim": arr.argmax(axis=1).astype("int32") if len(pdf) else []})
+        norms, tops = [], []
+        for v in pdf["embedding"]:
+            if v is None or len(v) == 0 or any(x is None for x in v):
+                norms.append(None)
+                tops.append(None)
+            else:
+                a = np.asarray(v, dtype=np.float64)
+                norms.append(float(np.sqrt((a * a).sum())))
+                tops.append(int(a.argmax()))
+        yield pd.DataFrame({"vec_id": pdf["vec_id"], "norm": pd.Series(norms, dtype="float64"),
+                            "top_dim": pd.Series(tops, dtype="Int32")})
 
 
 def partition_transform(spark, data_dir):
@@ -213,8 +222,11 @@ def partition_transform(spark, data_dir):
 
 
 PARTITION_TRANSFORM_SQL = """
-SELECT vec_id, sqrt(list_sum(list_transform(embedding, lambda x: CAST(x AS DOUBLE) * CAST(x AS DOUBLE)))) AS norm,
-       (list_position(embedding, list_max(embedding)) - 1)::INTEGER AS top_dim
+SELECT vec_id,
+       CASE WHEN len(embedding) > 0 AND list_count(embedding) = len(embedding)
+            THEN sqrt(list_sum(list_transform(embedding, lambda x: CAST(x AS DOUBLE) * CAST(x AS DOUBLE)))) END AS norm,
+       CASE WHEN len(embedding) > 0 AND list_count(embedding) = len(embedding)
+            THEN (list_position(embedding, list_max(embedding)) - 1)::INTEGER END AS top_dim
 FROM embeddings
 """
 
@@ -239,14 +251,24 @@ def delimited_to_table(spark, data_dir):
     """Customers written as '|'-delimited text lines (padded fields) and split, trimmed
     and cast back into typed columns."""
     c = _t(spark, data_dir, "customer")
-    lines = c.select(F.concat_ws(" | ", "c_custkey", "c_name", "c_nationkey", "c_acctbal", "c_mktsegment").alias("line"))
+    cols = ["c_custkey", "c_name", "c_nationkey", "c_acctbal", "c_mktsegment"]
+    # a missing value is written as an empty field, so every line keeps five fields
+    lines = c.select(F.concat_ws(" | ", *[F.coalesce(F.col(x).cast("string"), F.lit("")) for x in cols]).alias("line"))
     parts = F.split("line", r"\|")
-    return lines.select(F.trim(parts[0]).try_cast("bigint").alias("c_custkey"), F.trim(parts[1]).alias("c_name"),
-                        F.trim(parts[2]).try_cast("int").alias("c_nationkey"),
-                        F.trim(parts[3]).try_cast("double").alias("c_acctbal"), F.trim(parts[4]).alias("c_mktsegment"))
 
+    def field(i):
+        v = F.trim(F.get(parts, i))
+        return F.when(v != "", v)
 
-DELIMITED_TO_TABLE_SQL = "SELECT c_custkey, c_name, c_nationkey, c_acctbal, c_mktsegment FROM customer"
+    return lines.select(field(0).try_cast("bigint").alias("c_custkey"), field(1).alias("c_name"),
+                        field(2).try_cast("int").alias("c_nationkey"), field(3).try_cast("double").alias("c_acctbal"),
+                        field(4).alias("c_mktsegment"))
+
+
+DELIMITED_TO_TABLE_SQL = """
+SELECT c_custkey, nullif(trim(c_name), '') AS c_name, c_nationkey, c_acctbal, nullif(trim(c_mktsegment), '') AS c_mktsegment
+FROM customer
+"""
 
 
 def range_scan(spark, data_dir):

@@ -67,7 +67,10 @@ def average_by_key(spark, data_dir):
 
 
 COLLECT_BY_KEY_SQL = "SELECT l_orderkey, sort_array(collect_list(l_partkey)) AS parts FROM lineitem GROUP BY l_orderkey"
-COLLECT_BY_KEY_DUCK = "SELECT l_orderkey, list_sort(list(l_partkey)) AS parts FROM lineitem GROUP BY l_orderkey"
+COLLECT_BY_KEY_DUCK = """
+SELECT l_orderkey, coalesce(list_sort(list(l_partkey) FILTER (WHERE l_partkey IS NOT NULL)), []) AS parts
+FROM lineitem GROUP BY l_orderkey
+"""
 
 
 def collect_by_key(spark, data_dir):
@@ -80,7 +83,7 @@ SELECT l_orderkey, count(*) AS lines, listagg(l_returnflag, '') WITHIN GROUP (OR
 FROM lineitem GROUP BY l_orderkey
 """
 CONCAT_BY_KEY_DUCK = """
-SELECT l_orderkey, count(*) AS lines, string_agg(l_returnflag, '' ORDER BY l_linenumber, l_returnflag) AS flags
+SELECT l_orderkey, count(*) AS lines, string_agg(l_returnflag, '' ORDER BY l_linenumber NULLS FIRST, l_returnflag NULLS FIRST) AS flags
 FROM lineitem GROUP BY l_orderkey
 """
 
@@ -215,7 +218,7 @@ FROM events GROUP BY user_id
 
 def pivot(spark, data_dir):
     """Events per user with one column per event type (explicit values: no extra pass)."""
-    return run_sql(spark, data_dir, PIVOT_SQL).fillna(0)
+    return run_sql(spark, data_dir, PIVOT_SQL).fillna(0, subset=["click", "error", "purchase", "signup", "view"])
 
 
 HISTOGRAM_SQL = """
@@ -252,7 +255,7 @@ def window_ranking(spark, data_dir):
 
 WINDOW_LEAD_LAG_SQL = """
 SELECT event_id, user_id, lag(value, 1, 0.0) OVER w AS prev_value, lead(event_type) OVER w AS next_type
-FROM events WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id)
+FROM events WINDOW w AS (PARTITION BY user_id ORDER BY ts NULLS FIRST, event_id, event_type NULLS FIRST, value NULLS FIRST)
 """
 
 
@@ -263,12 +266,14 @@ def window_lead_lag(spark, data_dir):
 WINDOW_FIRST_LAST_SQL = """
 SELECT event_id, first_value(event_type) OVER w AS first_type,
        last_value(CASE WHEN event_type = 'purchase' THEN value END, true) OVER w AS last_purchase_value
-FROM events WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+FROM events WINDOW w AS (PARTITION BY user_id ORDER BY ts NULLS FIRST, event_id, event_type NULLS FIRST, value NULLS FIRST
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 WINDOW_FIRST_LAST_DUCK = """
 SELECT event_id, first_value(event_type) OVER w AS first_type,
        last_value(CASE WHEN event_type = 'purchase' THEN value END IGNORE NULLS) OVER w AS last_purchase_value
-FROM events WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+FROM events WINDOW w AS (PARTITION BY user_id ORDER BY ts NULLS FIRST, event_id, event_type NULLS FIRST, value NULLS FIRST
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
 
@@ -279,9 +284,9 @@ def window_first_last(spark, data_dir):
 
 WINDOW_ROWS_FRAME_SQL = """
 SELECT o_orderkey,
-       sum(o_totalprice) OVER (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey
+       sum(o_totalprice) OVER (PARTITION BY o_custkey ORDER BY o_orderdate NULLS FIRST, o_orderkey, o_totalprice NULLS FIRST
                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total,
-       avg(o_totalprice) OVER (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey
+       avg(o_totalprice) OVER (PARTITION BY o_custkey ORDER BY o_orderdate NULLS FIRST, o_orderkey, o_totalprice NULLS FIRST
                                ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS moving_avg3,
        count(*) OVER (PARTITION BY o_custkey) AS customer_orders
 FROM orders
@@ -307,7 +312,7 @@ def window_range_frame(spark, data_dir):
 
 # --- sorting and limits ------------------------------------------------------------------------
 
-LIMIT_ROWS_SQL = "SELECT o_orderkey, o_orderdate FROM orders ORDER BY o_orderdate, o_orderkey LIMIT 10"
+LIMIT_ROWS_SQL = "SELECT o_orderkey, o_orderdate FROM orders ORDER BY o_orderdate NULLS FIRST, o_orderkey LIMIT 10"
 
 
 def limit_rows(spark, data_dir):
@@ -479,7 +484,7 @@ def subquery_scalar(spark, data_dir):
 SUBQUERY_IN_EXISTS_SQL = """
 SELECT c_custkey,
        EXISTS (SELECT 1 FROM orders o WHERE o.o_custkey = c.c_custkey AND o.o_orderstatus = 'F') AS has_finished,
-       c_custkey IN (SELECT o_custkey FROM orders WHERE o_orderpriority = '1-URGENT') AS has_urgent
+       EXISTS (SELECT 1 FROM orders o WHERE o.o_custkey = c.c_custkey AND o.o_orderpriority = '1-URGENT') AS has_urgent
 FROM customer c
 WHERE NOT EXISTS (SELECT 1 FROM orders o WHERE o.o_custkey = c.c_custkey AND o.o_totalprice > 500000)
 """
@@ -587,16 +592,18 @@ SELECT p_partkey, concat_ws('|', p_brand, p_type) AS brand_type, upper(p_brand)
        replace(p_type, ' ', '_') AS snake, instr(p_name, 'e') AS first_e, locate('a', p_name) AS first_a,
        length(p_name) AS chars, octet_length(p_name) AS bytes, trim(concat('  ', p_brand, '  ')) AS trimmed,
        lpad(CAST(p_size AS STRING), 3, '0') AS padded, rpad(p_brand, 10, '.') AS rpadded, repeat('x', 2) AS xx,
-       reverse(p_brand) AS rev, ascii(p_name) AS first_code, format_string('%s-%d', p_brand, p_size) AS printf
+       reverse(p_brand) AS rev, ascii(p_name) AS first_code,
+       CASE WHEN p_brand IS NOT NULL AND p_size IS NOT NULL THEN format_string('%s-%d', p_brand, p_size) END AS printf
 FROM part
 """
 STRING_FUNCTIONS_DUCK = """
 SELECT p_partkey, concat_ws('|', p_brand, p_type) AS brand_type, upper(p_brand) AS up, lower(p_type) AS low,
        substr(p_name, 1, 5) AS head, left(p_name, 3) AS l3, right(p_name, 3) AS r3,
        replace(p_type, ' ', '_') AS snake, instr(p_name, 'e') AS first_e, instr(p_name, 'a') AS first_a,
-       length(p_name) AS chars, octet_length(encode(p_name)) AS bytes, trim(concat('  ', p_brand, '  ')) AS trimmed,
+       length(p_name) AS chars, octet_length(encode(p_name)) AS bytes, trim('  ' || p_brand || '  ') AS trimmed,
        lpad(CAST(p_size AS VARCHAR), 3, '0') AS padded, rpad(p_brand, 10, '.') AS rpadded, repeat('x', 2) AS xx,
-       reverse(p_brand) AS rev, ascii(p_name) AS first_code, printf('%s-%d', p_brand, p_size) AS printf
+       reverse(p_brand) AS rev, ascii(p_name) AS first_code,
+       CASE WHEN p_brand IS NOT NULL AND p_size IS NOT NULL THEN printf('%s-%d', p_brand, p_size) END AS printf
 FROM part
 """
 
@@ -714,7 +721,7 @@ SELECT o_orderkey,
        coalesce(o_orderstatus, '?') AS status, CASE WHEN o_custkey IS NOT NULL THEN 'known' ELSE 'unknown' END AS customer,
        nullif(o_orderstatus, 'O') AS not_open, greatest(o_totalprice, 100000.0) AS at_least,
        ['a', 'b', 'c'][1 + (o_orderkey % 3)::INTEGER] AS pick,
-       coalesce(list_position(['F', 'O', 'P'], o_orderstatus), 0)::BIGINT AS status_index
+       CASE WHEN o_orderstatus IS NOT NULL THEN coalesce(list_position(['F', 'O', 'P'], o_orderstatus), 0) END::BIGINT AS status_index
 FROM orders
 """
 
@@ -745,7 +752,7 @@ FROM embeddings
 """
 ARRAY_FUNCTIONS_DUCK = """
 SELECT vec_id, len(embedding) AS dims, embedding[1] AS first, embedding[-1] AS last,
-       list_contains([label, label + 1], 3) AS near_3, list_sort(embedding[1:3]) AS sorted3,
+       CASE WHEN label IS NOT NULL THEN list_contains([label, label + 1], 3) END AS near_3, list_sort(embedding[1:3]) AS sorted3,
        list_max(embedding) AS max_v, list_min(embedding) AS min_v
 FROM embeddings
 """
@@ -785,7 +792,8 @@ FROM events LATERAL VIEW json_tuple(props, 'k') j AS k
 """
 JSON_FUNCTIONS_DUCK = """
 SELECT event_id, CAST(props->>'$.k' AS INTEGER) AS k, props->>'$.k' AS k_text,
-       '{"id":' || event_id || ',"type":"' || event_type || '"}' AS message, props->>'$.k' AS k_tuple
+       CASE WHEN event_type IS NULL THEN '{"id":' || event_id || '}'
+            ELSE '{"id":' || event_id || ',"type":"' || event_type || '"}' END AS message, props->>'$.k' AS k_tuple
 FROM events
 """
 
@@ -798,7 +806,11 @@ XPATH_FUNCTIONS_SQL = """
 SELECT p_partkey, xpath_string(x, '/part/brand') AS brand, xpath_int(x, '/part/size') AS size
 FROM (SELECT p_partkey, concat('<part><brand>', p_brand, '</brand><size>', p_size, '</size></part>') AS x FROM part)
 """
-XPATH_FUNCTIONS_DUCK = "SELECT p_partkey, p_brand AS brand, p_size AS size FROM part"
+XPATH_FUNCTIONS_DUCK = """
+SELECT p_partkey, CASE WHEN p_size IS NOT NULL THEN p_brand END AS brand,
+       CASE WHEN p_brand IS NOT NULL THEN p_size END AS size
+FROM part
+"""
 
 
 def xpath_functions(spark, data_dir):
