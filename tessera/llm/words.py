@@ -51,11 +51,18 @@ def small_batches(batches: Iterable[pa.RecordBatch], text: int, most: int = 8 <<
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each word, text after text, and where each text's words begin (one more
     number than texts). Null texts have no words."""
+    (hashes,), at = prefix_hashes(texts, (None,))
+    return hashes, at
+
+
+def prefix_hashes(texts: pa.Array, lengths: tuple[int | None, ...]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Like :func:`word_hashes`, with the hashes of each word's first bytes for each of ``lengths``.
+    None and lengths beyond a word's own mean the whole word."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     at = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[at[0]:at[-1]]
     at = at - at[0]
-    hashes, starts, low = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    hashes, starts, low = [[np.zeros(0, np.uint64)] for _ in lengths], [np.zeros(0, np.int64)], 0
     while low < len(data):
         high = min(low + BLOCK, len(data))
         while high < len(data):  # a block ends after white space or with a text
@@ -76,10 +83,17 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         values = BYTE[part] * powers[:len(part)]
         values[gap] = 0
         if len(begin):
-            hashes.append(mix(np.add.reduceat(values, begin) * inverses[begin]))
+            after = np.append(begin[1:], len(part))
+            for found, length in zip(hashes, lengths, strict=True):
+                if length is None:
+                    sums = np.add.reduceat(values, begin)
+                else:
+                    ends = np.minimum(begin + length, after)
+                    sums = np.add.reduceat(np.append(values, np.uint64(0)), np.stack([begin, ends], 1).ravel())[::2]
+                found.append(mix(sums * inverses[begin]))
             starts.append(begin + low)
         low = high
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), at)
+    return [np.concatenate(h) for h in hashes], np.searchsorted(np.concatenate(starts), at)
 
 
 def shingle_sets(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
