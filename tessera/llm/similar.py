@@ -7,9 +7,9 @@ small: all their pairs of shingles are enumerated, and two small sets must share
 Sets with many are large: they scan the inverted lists of single shingles, which hold the
 small sets too. The boundary between the two is where the estimated cost is least.
 
-Groups of near copies don't grow into all their pairs. Each list first compares its members
-with one of them; only sets that are still in different components are then compared in
-pairs, so no link between components is lost.
+Groups of near copies don't grow into all their pairs. Each set is first compared with the most
+central one in its lists; only sets that are still in different components are then compared
+in pairs, so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ HEAD = np.dtype([("row", "<u8"), ("key", "<i8"), ("known", "?"), ("size", "<i8")
 PACKED = "part int, settled boolean, heads binary, rows binary, counts binary, shingles binary"
 FIELDS = pa.schema([("part", pa.int32()), ("settled", pa.bool_()), *[(c, pa.binary()) for c in ("heads", "rows", "counts", "shingles")]])
 LONGEST_ENUMERATED = 64
+REPRESENTATIVES = 1  # comparisons of each set with a central one, before the rest in pairs
 
 
 def _grouped(part: np.ndarray, rows: np.ndarray, shingles: np.ndarray, settled: bool) -> Iterator[dict]:
@@ -136,23 +137,37 @@ def _searched(sets: DataFrame, least: int) -> DataFrame:
 
 
 def _boundary(searched: DataFrame) -> int:
-    """The number of rare shingles up to which enumerating pairs costs less than scanning lists."""
+    """The number of rare shingles up to which enumerating pairs costs less than scanning lists. A
+    list is first compared with one member, so its cost grows slowly with its length."""
     n = F.size("rare")
-    scan = F.aggregate("rare", F.lit(0).cast("long"), lambda total, x: total + x["count"])
+    scan = F.aggregate("rare", F.lit(0.0), lambda total, x: total + 1 + F.log2(x["count"]))
     costs = searched.groupBy(F.least(n, F.lit(LONGEST_ENUMERATED + 1)).alias("n")).agg(F.sum(n * (n - 1) / 2).alias("pairs"), F.sum(scan).alias("scan")).collect()
     total = lambda x: sum(r["pairs"] if r["n"] <= x else r["scan"] for r in costs)
     return min(range(1, LONGEST_ENUMERATED + 1), key=total)
 
 
-def _lists(searched: DataFrame, boundary: int) -> DataFrame:
-    """``list, set, size, own, large``: the lists in which each set stands. Two sets of one list are
-    candidates if the list is of a pair of shingles or one of them is large."""
-    large = F.size("rare") > boundary
-    single = F.transform(F.slice("rare", 1, F.size("rare") - 1), lambda x: F.xxhash64(x["shingle"]))
-    pairs = F.flatten(F.transform("rare", lambda x, i: F.transform(F.slice("rare", i + 2, F.size("rare")), lambda y: F.xxhash64(x["shingle"], y["shingle"]))))
-    columns = ["set", "size", "own"]
-    return (searched.select(*columns, large.alias("large"), F.lit(False).alias("paired"), F.explode(single).alias("list"))
-            .union(searched.where(~large).select(*columns, F.lit(False), F.lit(True), F.explode(pairs).alias("list"))))
+def _lists(searched: DataFrame, labels: DataFrame | None, boundary: int) -> tuple[DataFrame, DataFrame]:
+    """The lists that still hold sets of different components: their members, and for each list its
+    ``first``, the large set with the fewest shingles of its own.
+
+    Two sets of one list are candidates if the list is of a pair of shingles or one of them is large.
+    ``room`` is how many shingles a set can share at most if it shares none before those of the list."""
+    if labels is None:
+        searched = searched.withColumn("component", F.col("set"))
+    else:
+        searched = searched.join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    large, count = F.size("rare") > boundary, F.size("rare")
+    entry = lambda room, *shingles: F.struct(room.cast("int").alias("room"), F.xxhash64(*shingles).alias("list"))
+    left = F.col("size") - F.col("own")
+    single = F.transform(F.slice("rare", 1, count - 1), lambda x, i: entry(left - i, x["shingle"]))
+    pairs = F.flatten(F.transform("rare", lambda x, i: F.transform(F.slice("rare", i + 2, count), lambda y, j: entry(left - i - j, x["shingle"], y["shingle"]))))
+    columns = ["set", "size", "own", "component"]
+    lists = (searched.select(*columns, large.alias("large"), F.lit(False).alias("paired"), F.inline(single))
+             .union(searched.where(~large).select(*columns, F.lit(False), F.lit(True), F.inline(pairs))))
+    mixed = (lists.groupBy("list", "paired").agg(F.min(F.struct(~F.col("large"), "own", "set", "size", "component", "large", "room")).alias("first"),
+                                                 F.min("component").alias("x"), F.max("component").alias("y"))
+             .where("x <> y and (paired or first.large)").drop("x", "y"))
+    return lists, mixed
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
@@ -162,8 +177,9 @@ def _linked(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * both >= least * (F.col("size_a") + F.col("size_b") - both)).select("a", "b")
 
 
-def _close(size: Column, other: Column, least: int) -> Column:
-    return (100 * size >= least * other) & (100 * other >= least * size)
+def _possible(x: str, y: str, least: int) -> Column:
+    """Whether two sets of a list have room for as many common shingles as their sizes ask for."""
+    return F.least(f"{x}room", f"{y}room") * (100 + least) >= least * (F.col(f"{x}size") + F.col(f"{y}size"))
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, least: int = 75) -> DataFrame:
@@ -184,23 +200,21 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     sets = saved(every.where("shingles is not null").groupBy("set").agg(
         F.min("key").alias("least"), F.first("size").alias("size"), F.first("shingles").alias("shingles")), "sets")
     searched = saved(_searched(sets, least), "searched")
-    lists = _lists(searched, _boundary(searched))
-    # Members of a list are first compared with one of them: the large set with the fewest shingles of its own.
-    chosen = (lists.groupBy("list", "paired").agg(F.min(F.struct(~F.col("large"), "own", "set", "size", "large")).alias("first"), F.count("*").alias("members"))
-              .where("members > 1 and (paired or first.large)"))
-    lists = saved(lists.join(chosen, ["list", "paired"]), "lists")
-    near = lists.where((F.col("set") != F.col("first.set")) & _close(F.col("size"), F.col("first.size"), least))
-    links = saved(_linked(near.select(F.greatest("set", "first.set").alias("a"), F.least("set", "first.set").alias("b")).distinct(), sets, least), "links")
-    labels = component_labels(links)
-    # Then sets in different components, pair by pair.
-    apart = lists.where("members > 2").select("list", "paired", "set", "size", "large").join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
-    mixed = apart.groupBy("list", "paired").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("list", "paired")
-    apart = saved(apart.join(mixed, ["list", "paired"]), "apart")
+    boundary, links, labels = _boundary(searched), None, None
+    for turn in range(REPRESENTATIVES):  # each set is compared with the most central one in its lists
+        lists, mixed = _lists(searched, labels, boundary)
+        near = (lists.join(mixed, ["list", "paired"]).where((F.col("component") != F.col("first.component")) & _possible("", "first.", least))
+                .groupBy("set").agg(F.min(F.struct("first.own", "first.set")).alias("first")).select(F.col("set").alias("a"), F.col("first.set").alias("b")))
+        new = _linked(near, sets, least)
+        links = saved(new if links is None else links.union(new), f"links-{turn}")
+        labels = component_labels(links)
+    lists, mixed = _lists(searched, labels, boundary)
+    apart = saved(lists.join(mixed.drop("first"), ["list", "paired"]), "apart")  # then all that are still apart, pair by pair
     x, y = apart.alias("x"), apart.alias("y")
     pairs = x.join(y, (F.col("x.list") == F.col("y.list")) & (F.col("x.paired") == F.col("y.paired")) & (F.col("x.set") > F.col("y.set"))
                    & (F.col("x.component") != F.col("y.component")) & (F.col("x.paired") | F.col("x.large") | F.col("y.large"))
-                   & _close(F.col("x.size"), F.col("y.size"), least)).select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
-    labels = component_labels(links.union(_linked(pairs, sets, least)))
+                   & _possible("x.", "y.", least)).select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
+    labels = component_labels(links.union(_linked(saved(pairs, "pairs"), sets, least)))
     named = sets.select("set", "least").join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     smallest = named.groupBy("component").agg(F.min("least").alias("smallest"))
     found = named.join(smallest, "component").select("set", "smallest")
