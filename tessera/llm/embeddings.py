@@ -22,7 +22,7 @@ from ..session import run_dir
 from ..tables import read_table
 
 TABLES = 16
-SCALE = 3.5  # length of a unit vector before projection; a longer one has smaller cells around it
+SCALE = 3.5  # length of a unit vector of 64 dimensions before projection; a longer one meets smaller cells
 BLOCK = 1024  # vectors of a crowded cell that are compared at once
 
 
@@ -47,7 +47,7 @@ def nearest_e8(points: np.ndarray) -> np.ndarray:
 @functools.lru_cache(maxsize=8)
 def _projections(dimensions: int) -> np.ndarray:
     random = np.random.default_rng(8)
-    return SCALE * np.stack([np.linalg.qr(random.normal(size=(max(dimensions, 8), 8)))[0][:dimensions] for _ in range(2 * TABLES)])
+    return SCALE * np.sqrt(dimensions / 64) * np.stack([np.linalg.qr(random.normal(size=(max(dimensions, 8), 8)))[0][:dimensions] for _ in range(2 * TABLES)])
 
 
 def cells(unit: np.ndarray) -> np.ndarray:
