@@ -63,7 +63,7 @@ def _split(parts: int, width: int):
     """Cut texts into shingles. Those that occur twice in a batch are known to be shared and go
     on with their documents; the others go where all equal shingles meet."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 2, 16 << 20):
+        for batch in small_batches(batches, 2, 4 << 20):
             shingles, at = shingle_sets(batch.column(2), width)
             sizes = np.diff(at)
             sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles), dtype=np.uint64)])
