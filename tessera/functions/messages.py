@@ -26,16 +26,30 @@ ORDER_SCHEMA = "id string, price long"
 ORDER_ID_AS_NUMBER = "id long"
 CLICK_SCHEMA = "uid string, event_time string, os_type string, click_count double"
 
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 
 
 def _strip_leading_zeros(c: Column) -> Column:
     return F.regexp_replace(c, r"^0+(?=[0-9])", "")
 
 
+def whole_object(value: Column, fields: str) -> Column:
+    """Struct of ``fields`` parsed from text that is one JSON object and nothing else.
+
+    The parser alone ignores what follows an object, so the text is read as the first of
+    two array elements, and the second must be the marker that was put there."""
+    both = F.from_json(F.concat(F.lit("["), value, F.lit(',{"_end":true}]')), f"array<struct<{fields}, _end boolean>>", JSON_OPTIONS)
+    return F.get(F.get(F.filter(F.array(both), lambda b: (F.size(b) == 2) & F.get(b, F.lit(1))["_end"]), F.lit(0)), F.lit(0))
+
+
+def trimmed(c: Column) -> Column:
+    """Without white space of any kind at both ends."""
+    return F.regexp_replace(c, r"^\s+|\s+\z", "")
+
+
 def order_fields(value: Column) -> Column:
-    """Struct ``(id string, price long)`` parsed from an order message."""
-    return F.from_json(value, ORDER_SCHEMA, JSON_OPTIONS)
+    """Struct with ``id`` (string) and ``price`` (long) parsed from an order message."""
+    return whole_object(value, ORDER_SCHEMA)
 
 
 def parse_orders(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -55,7 +69,7 @@ def parse_orders(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
              .otherwise(id_s.rlike(DIGITS)))
     id_ok = F.coalesce(id_ok, F.lit(False))
     price = F.col("_m.price")
-    is_object = F.json_object_keys(F.col("value")).isNotNull()
+    is_object = F.col("_m").isNotNull() & F.json_object_keys(F.col("value")).isNotNull()
     reason = (F.when(id_ok & price.isNotNull(), F.lit(None).cast("string"))
               .when(~F.coalesce(is_object, F.lit(False)), F.lit("not_json_object"))
               .when(~id_ok, F.lit("bad_id"))
@@ -81,7 +95,7 @@ def valid_orders(feed: DataFrame, extra: list[str] | None = None) -> DataFrame:
 
 
 def click_fields(value: Column) -> Column:
-    return F.from_json(value, CLICK_SCHEMA, JSON_OPTIONS)
+    return whole_object(value, CLICK_SCHEMA)
 
 
 def parse_clicks(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -94,7 +108,7 @@ def parse_clicks(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     uid = F.col("_m.uid")
     cc = F.col("_m.click_count")
     cc_ok = cc.isNotNull() & (cc == F.floor(cc)) & cc.try_cast("long").isNotNull()
-    is_object = F.json_object_keys(F.col("value")).isNotNull()
+    is_object = F.col("_m").isNotNull() & F.json_object_keys(F.col("value")).isNotNull()
     reason = (F.when(uid.isNotNull() & cc_ok, F.lit(None).cast("string"))
               .when(~F.coalesce(is_object, F.lit(False)), F.lit("not_json_object"))
               .when(uid.isNull(), F.lit("bad_uid"))
@@ -102,9 +116,9 @@ def parse_clicks(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     et = F.col("_m.event_time")
     return parsed.select(
         *cols,
-        F.lower(F.trim(uid)).alias("uid"),
+        F.lower(trimmed(uid)).alias("uid"),
         F.when(cc_ok, cc.try_cast("long")).alias("clicks"),
-        F.lower(F.trim(F.col("_m.os_type"))).alias("os_type"),
+        F.lower(trimmed(F.col("_m.os_type"))).alias("os_type"),
         F.when(et.rlike(DIGITS), et.try_cast("long")).alias("event_ms"),
         reason.alias("reason"),
     )

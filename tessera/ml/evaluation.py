@@ -93,9 +93,10 @@ def multilabel_metrics(spark, data_dir):
 
 
 def ranking_metrics(spark, data_dir, k: int = 5):
-    """Each user's items in most-recent-first order taken as a ranking, judged against
+    """Each user's items in most-recent-first order (by the latest rating of each) taken as a ranking, judged against
     the items the user rated 4 or more: precision at 5, NDCG at 5 and MAP."""
-    r = parse_ratings(read_table(spark, data_dir, "rating_lines"))
+    r = (parse_ratings(read_table(spark, data_dir, "rating_lines")).groupBy("user", "item")
+         .agg(F.max(F.struct("seconds", "rating")).alias("_m")).select("user", "item", "_m.*"))
     per = r.groupBy("user").agg(
         F.transform(F.sort_array(F.collect_list(F.struct(-F.col("seconds"), F.col("item"))), True),
                     lambda x: x["item"].cast("double")).alias("prediction"),

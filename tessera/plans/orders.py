@@ -263,7 +263,7 @@ def product_frequency_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_messages(valid: DataFrame) -> DataFrame:
     """Compact message per valid record: key = product id, value = {"id":..,"price":..}."""
-    msg = F.to_json(F.struct(F.col("product_id").cast("decimal(38,0)").alias("id"), F.col("price").alias("price")))
+    msg = F.concat(F.lit('{"id":'), "product_id", F.lit(',"price":'), F.col("price").cast("string"), F.lit("}"))  # ids of any length
     return valid.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
                         F.col("product_id").alias("key"), msg.alias("value"))
 

@@ -19,12 +19,15 @@ from ..sources import kv
 from ..tables import read_table
 from . import common
 
-DEDUP_DELAY = "24 hours"
 
+def valid_click_stream(feed: DataFrame, delay: str | None = None) -> DataFrame:
+    """Valid click records of a feed stream, each (topic, partition, offset) once.
 
-def valid_click_stream(feed: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Valid click records of a feed stream, each (topic, partition, offset) once."""
+    One partition may lag behind another by any time, and its records count. Only a query that
+    has to close windows or runs sets ``delay``: it then drops records that are later."""
     p = parse_clicks(feed, keep=IDENTITY + ["ts"]).where(F.col("reason").isNull()).drop("reason")
+    if delay is None:
+        return p.dropDuplicates(IDENTITY)
     return p.withWatermark("ts", delay).dropDuplicates(IDENTITY + ["ts"])
 
 
@@ -141,7 +144,7 @@ def run_idle_runs(feed: DataFrame, work: str, gap_minutes: int = 30) -> DataFram
     spark = feed.sparkSession
     closed_table = os.path.join(work, "closed_runs")
     open_store = os.path.join(work, "open_runs")
-    events = valid_click_stream(feed).select("uid", "ts", F.unix_micros("ts").alias("ts_us"), "clicks")
+    events = valid_click_stream(feed, "24 hours").select("uid", "ts", F.unix_micros("ts").alias("ts_us"), "clicks")
     runs = events.groupBy("uid").applyInPandasWithState(
         make_run_tracker(gap_minutes * 60 * 1_000_000), RUN_OUTPUT, RUN_STATE, "update",
         GroupStateTimeout.EventTimeTimeout)
@@ -221,7 +224,7 @@ def run_combined_activity(orders_feed: DataFrame, clicks_feed: DataFrame, work:
     c = (parse_clicks(clicks_feed, keep=IDENTITY + ["ts"]).where(F.col("reason").isNull())
          .select(*IDENTITY, "ts", F.lit(0).alias("o"), F.lit(0).cast("long").alias("p"), F.lit(1).alias("e"),
                  F.col("clicks").alias("c")))
-    both = o.unionByName(c).withWatermark("ts", DEDUP_DELAY).dropDuplicates(IDENTITY + ["ts"])
+    both = o.unionByName(c).dropDuplicates(IDENTITY)
     hourly = (both.groupBy(F.window("ts", "1 hour").alias("w"))
               .agg(F.sum("o").alias("orders"), F.sum("p").alias("sales"), F.sum("e").alias("click_events"),
                    F.sum("c").alias("clicks"))

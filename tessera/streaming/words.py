@@ -78,8 +78,10 @@ def run_blocklist_word_count(lines: DataFrame, work: str, blocklist: list[str] =
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
     common.run(counts, os.path.join(work, "checkpoint"), "update", lambda b, i: kv.write_batch(b, store, i))
     if not kv.has_data(spark, store):
-        return spark.createDataFrame([], "word string, count bigint")
-    return kv.read_latest(spark, store, ["word"]).select("word", F.col("count").cast("long"))
+        return spark.createDataFrame([(None, 0)], "word string, count bigint")
+    counts = kv.read_latest(spark, store, ["word"]).select("word", F.col("count").cast("long"))
+    none = spark.createDataFrame([(None, 0)], "word string, count bigint")  # the null row stands even if nothing was dropped
+    return counts.union(none).groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def stream_word_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
