@@ -60,7 +60,7 @@ def libsvm_entries(lines: DataFrame, col: str = "line") -> DataFrame:
     """``label index:value ...`` lines as ``(label double, indices array<int>, values array<double>)``
     with 0-based indices."""
     toks = F.split(F.trim(F.col(col)), r"\s+")
-    feats = F.filter(F.slice(toks, 2, 1 << 20), lambda t: t.contains(":"))
+    feats = F.filter(F.slice(toks, 2, F.size(toks)), lambda t: t.contains(":"))
     return lines.where(F.trim(F.col(col)) != "").select(
         F.get(toks, 0).cast("double").alias("label"),
         F.transform(feats, lambda t: (F.split(t, ":").getItem(0).cast("int") - 1)).alias("indices"),

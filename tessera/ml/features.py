@@ -8,7 +8,7 @@ and a truncated SVD."""
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import (DCT, IDF, Binarizer, Bucketizer, CountVectorizer, ElementwiseProduct, FeatureHasher,
+from pyspark.ml.feature import (DCT, IDF, Binarizer, Bucketizer, ElementwiseProduct, FeatureHasher,
                                 HashingTF, Imputer, IndexToString, Interaction, MaxAbsScaler, MinMaxScaler, NGram,
                                 Normalizer, OneHotEncoder, PolynomialExpansion, QuantileDiscretizer, RegexTokenizer,
                                 RFormula, SQLTransformer, StandardScaler, StopWordsRemover, StringIndexer, Tokenizer,
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from ..plans.relational import views
 
+EMBEDDING_LENGTH = 64
+
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     views(spark, data_dir)
@@ -33,20 +35,22 @@ def _docs(spark, data_dir):
 
 def tokenize(spark, data_dir):
     """Lower-case white-space tokens (Tokenizer) and word tokens (RegexTokenizer on
-    non-word runs) per document."""
+    non-word runs) of each document."""
     d = _docs(spark, data_dir)
     t = Tokenizer(inputCol="text", outputCol="ws").transform(d)
     t = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\W+", gaps=True).transform(t)
-    return t.select("doc_id", F.size("ws").alias("ws_tokens"), F.size("words").alias("word_tokens"))
+    return t.select("doc_id", "ws", "words")
+
+
+def _sparse(vector: str) -> list:
+    """A sparse vector column as ``indices`` and ``values``."""
+    return [F.unwrap_udt(vector)[part].alias(part) for part in ("indices", "values")]
 
 
 def hashing_tf(spark, data_dir, features: int = 1000):
-    """Hashed term counts (1000 buckets) per document: distinct buckets and total count."""
+    """Hashed term counts of each document: the buckets in use and how many terms each holds."""
     d = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\s+", gaps=True).transform(_docs(spark, data_dir))
-    tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=features).transform(d)
-    arr = vector_to_array("tf")
-    return tf.select("doc_id", F.size(F.filter(arr, lambda x: x > 0)).alias("buckets"),
-                     F.aggregate(arr, F.lit(0.0), lambda a, x: a + x).alias("terms"), F.size("words").alias("tokens"))
+    return HashingTF(inputCol="words", outputCol="tf", numFeatures=features).transform(d).select("doc_id", *_sparse("tf"))
 
 
 def label_index(spark, data_dir):
@@ -77,10 +81,9 @@ def vector_index(spark, data_dir, max_categories: int = 4):
 
 
 def remove_stop_words(spark, data_dir):
-    """Tokens per document before and after removing English stop words."""
+    """The tokens of each document without English stop words."""
     d = Tokenizer(inputCol="text", outputCol="words").transform(_docs(spark, data_dir))
-    r = StopWordsRemover(inputCol="words", outputCol="kept").transform(d)
-    return r.select("doc_id", F.size("words").alias("tokens"), F.size("kept").alias("kept"))
+    return StopWordsRemover(inputCol="words", outputCol="kept").transform(d).select("doc_id", "kept")
 
 
 def ngrams(spark, data_dir, n: int = 2, k: int = 10):
@@ -98,23 +101,28 @@ SELECT gram, count(*) AS count FROM g GROUP BY gram ORDER BY count DESC, gram LI
 """
 
 
-def count_vectorize(spark, data_dir, vocab: int = 1000, min_df: float = 2.0):
-    """Vocabulary of at most 1000 terms present in at least two documents, with the
-    terms each document keeps."""
+def count_vectorize(spark, data_dir, min_df: int = 2):
+    """How often each document has each term that at least two documents have. The counts stay
+    in rows, so the vocabulary has no limit."""
     d = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\s+", gaps=True).transform(_docs(spark, data_dir))
-    model = CountVectorizer(inputCol="words", outputCol="tf", vocabSize=vocab, minDF=min_df).fit(d)
-    tf = model.transform(d)
-    return tf.select("doc_id", F.size(F.filter(vector_to_array("tf"), lambda x: x > 0)).alias("vocab_terms"),
-                     F.lit(len(model.vocabulary)).alias("vocab_size"))
+    counts = d.select("doc_id", F.explode("words").alias("term")).groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("count"))
+    vocabulary = counts.groupBy("term").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") >= min_df)
+    return counts.join(vocabulary, "term", "left_semi").select("doc_id", "term", "count")
 
 
-def tf_idf(spark, data_dir, min_doc_freq: int = 2):
-    """TF-IDF weights per document (hashed terms, IDF with a minimum document frequency):
-    the document's largest weight."""
+COUNT_VECTORIZE_SQL = r"""
+WITH t AS (SELECT doc_id, unnest(regexp_split_to_array(lower(coalesce(text, '')), '\s+')) AS term FROM documents),
+c AS (SELECT doc_id, term, count(*) AS count FROM t WHERE term <> '' GROUP BY doc_id, term)
+SELECT * FROM c WHERE term IN (SELECT term FROM c GROUP BY term HAVING count(*) >= 2)
+"""
+
+
+def tf_idf(spark, data_dir, min_doc_freq: int = 2, features: int = 1 << 16):
+    """TF-IDF weights of each document (hashed terms; buckets in fewer than ``min_doc_freq``
+    documents weigh 0)."""
     d = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\s+", gaps=True).transform(_docs(spark, data_dir))
-    tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16).transform(d)
-    w = IDF(inputCol="tf", outputCol="w", minDocFreq=min_doc_freq).fit(tf).transform(tf)
-    return w.select("doc_id", F.array_max(vector_to_array("w")).alias("max_weight"))
+    tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=features).transform(d)
+    return IDF(inputCol="tf", outputCol="w", minDocFreq=min_doc_freq).fit(tf).transform(tf).select("doc_id", *_sparse("w"))
 
 
 def feature_hash(spark, data_dir):
@@ -122,7 +130,7 @@ def feature_hash(spark, data_dir):
     c = _t(spark, data_dir, "customer")
     h = FeatureHasher(inputCols=["c_nationkey", "c_acctbal", "c_mktsegment"], outputCol="h", numFeatures=256,
                       categoricalCols=["c_nationkey"]).transform(c)
-    return h.select("c_custkey", F.size(F.filter(vector_to_array("h"), lambda x: x != 0)).alias("nonzeros"))
+    return h.select("c_custkey", *_sparse("h"))
 
 
 def one_hot(spark, data_dir):
@@ -190,13 +198,10 @@ def quantile_bins(spark, data_dir, buckets: int = 4):
     return q.fit(o).transform(o)
 
 
-def usable_embeddings(spark, data_dir) -> DataFrame:
-    """Embeddings with a full vector: not null, no missing coordinate, and of the most
-    common length (rows that fail are left out of vector learning)."""
+def usable_embeddings(spark, data_dir, length: int = EMBEDDING_LENGTH) -> DataFrame:
+    """Embeddings with a full vector: not null, ``length`` coordinates, none missing."""
     e = _t(spark, data_dir, "embeddings")
-    ok = e.where(F.col("embedding").isNotNull() & F.forall("embedding", lambda x: x.isNotNull()))
-    dim = ok.groupBy(F.size("embedding").alias("n")).count().orderBy(F.col("count").desc(), "n").first()
-    return ok.where(F.size("embedding") == (dim["n"] if dim else 0))
+    return e.where((F.size("embedding") == length) & F.forall("embedding", lambda x: x.isNotNull()))
 
 
 def _emb(spark, data_dir):
@@ -205,25 +210,20 @@ def _emb(spark, data_dir):
 
 
 def scale_features(spark, data_dir):
-    """Embeddings standardised, min-max scaled and max-abs scaled; the first coordinate
-    of each."""
+    """Embeddings standardised, min-max scaled and max-abs scaled."""
     e = _emb(spark, data_dir)
     e = StandardScaler(inputCol="v", outputCol="std", withMean=True, withStd=True).fit(e).transform(e)
-    e = MinMaxScaler(inputCol="v", outputCol="mm").fit(e).transform(e)
-    e = MaxAbsScaler(inputCol="v", outputCol="ma").fit(e).transform(e)
-    return e.select("vec_id", vector_to_array("std")[0].alias("std0"), vector_to_array("mm")[0].alias("minmax0"),
-                    vector_to_array("ma")[0].alias("maxabs0"))
+    e = MinMaxScaler(inputCol="v", outputCol="minmax").fit(e).transform(e)
+    e = MaxAbsScaler(inputCol="v", outputCol="maxabs").fit(e).transform(e)
+    return e.select("vec_id", *[vector_to_array(c).alias(c) for c in ("std", "minmax", "maxabs")])
 
 
 def normalize_and_weight(spark, data_dir):
-    """Embeddings scaled to unit length, then weighted coordinate-wise."""
-    e = _emb(spark, data_dir)
-    n = Normalizer(inputCol="v", outputCol="unit", p=2.0).transform(e)
-    w = ElementwiseProduct(scalingVec=Vectors.dense([2.0 if i % 2 == 0 else 0.5 for i in range(64)]),
-                           inputCol="unit", outputCol="weighted").transform(n)
-    unit = vector_to_array("unit")
-    return w.select("vec_id", F.sqrt(F.aggregate(unit, F.lit(0.0), lambda a, x: a + x * x)).alias("norm"),
-                    vector_to_array("weighted")[0].alias("weighted0"))
+    """Embeddings scaled to unit length, then weighted coordinate-wise (2 and 0.5 in turn)."""
+    n = Normalizer(inputCol="v", outputCol="unit", p=2.0).transform(_emb(spark, data_dir))
+    weights = Vectors.dense([2.0 if i % 2 == 0 else 0.5 for i in range(EMBEDDING_LENGTH)])
+    w = ElementwiseProduct(scalingVec=weights, inputCol="unit", outputCol="weighted").transform(n)
+    return w.select("vec_id", vector_to_array("unit").alias("unit"), vector_to_array("weighted").alias("weighted"))
 
 
 def feature_crosses(spark, data_dir):
@@ -247,10 +247,9 @@ FROM lineitem WHERE l_quantity IS NOT NULL AND l_discount IS NOT NULL AND l_tax
 
 
 def dct_features(spark, data_dir):
-    """Cosine transform (orthonormal DCT-II) of each embedding; the first two terms."""
+    """Cosine transform (orthonormal DCT-II) of each embedding."""
     d = DCT(inverse=False, inputCol="v", outputCol="dct").transform(_emb(spark, data_dir))
-    arr = vector_to_array("dct")
-    return d.select("vec_id", arr[0].alias("dct0"), arr[1].alias("dct1"))
+    return d.select("vec_id", vector_to_array("dct").alias("dct"))
 
 
 def formula_features(spark, data_dir):
@@ -261,7 +260,7 @@ def formula_features(spark, data_dir):
     sql = SQLTransformer(statement="SELECT *, l_extendedprice / l_quantity AS unit_price FROM __THIS__ WHERE l_quantity > 0")
     r = RFormula(formula="l_extendedprice ~ l_quantity + l_returnflag", featuresCol="f", labelCol="y")
     out = Pipeline(stages=[sql, r]).fit(li).transform(li)
-    return out.select("l_orderkey", "l_linenumber", "unit_price", "y", F.size(vector_to_array("f")).alias("width"))
+    return out.select("l_orderkey", "l_linenumber", "unit_price", "y", vector_to_array("f").alias("features"))
 
 
 def select_features(spark, data_dir, k: int = 2):

@@ -11,7 +11,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, RegexTokenizer, Word2Vec
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -153,35 +154,37 @@ FROM w
 
 # --- topics and word vectors -------------------------------------------------------------------
 
-def file_term_counts(spark: SparkSession, data_dir: str, vocab_size: int) -> tuple[DataFrame, list[str]]:
-    """One row per text file with a dense vector of its counts of the ``vocab_size``
-    most frequent terms.
+def file_term_counts(spark: SparkSession, data_dir: str, buckets: int) -> tuple[DataFrame, DataFrame]:
+    """Every text file with a sparse vector of its counts of hashed terms, and ``index, term``: the
+    most frequent term of each bucket in use. Vectors have no places for other buckets.
 
-    Counts are aggregated per (file, term) first, so a file never gathers its tokens;
-    it gathers at most ``vocab_size`` (index, count) pairs."""
+    Counts are summed by file and term first, so a file never gathers its tokens, only at
+    most ``buckets`` pairs of numbers."""
     lines = read_table(spark, data_dir, "text_lines", spread=True)
     toks = lines.select("file", F.explode(words(F.col("line"), unicode_space=False)).alias("term"))
-    per = toks.groupBy("file", "term").agg(F.count(F.lit(1)).alias("n")).persist()
-    top = (per.groupBy("term").agg(F.sum("n").alias("total"))
-           .orderBy(F.col("total").desc(), "term").limit(vocab_size).collect())
-    vocab = [r["term"] for r in top]
-    index = spark.createDataFrame(list(enumerate(vocab)), "idx int, term string")
-    counts = per.join(F.broadcast(index), "term").groupBy("file").agg(
-        F.map_from_entries(F.collect_list(F.struct("idx", F.col("n").cast("double")))).alias("m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(len(vocab) - 1)),
-                        lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit(0.0)))
-    return counts.select("file", array_to_vector(dense).alias("features")), vocab
+    per = toks.groupBy("file", "term").agg(F.count(F.lit(1)).alias("n")).withColumn("bucket", F.pmod(F.xxhash64("term"), F.lit(buckets)).cast("int"))
+    path = os.path.join(run_dir(spark, "file_terms"), "counts")
+    per.write.parquet(path)
+    per = spark.read.parquet(path)
+    names = (per.groupBy("bucket", "term").agg(F.sum("n").alias("n"))
+             .groupBy("bucket").agg(F.max_by("term", F.struct("n", "term")).alias("term"))
+             .withColumn("index", F.row_number().over(Window.orderBy("bucket")) - 1))  # at most `buckets` rows
+    size = names.count()
+    sparse = F.udf(lambda pairs: Vectors.sparse(size, [(p["index"], float(p["n"])) for p in pairs]), VectorUDT())
+    counts = (per.groupBy("file", "bucket").agg(F.sum("n").alias("n")).join(names, "bucket")
+              .groupBy("file").agg(F.sort_array(F.collect_list(F.struct("index", "n"))).alias("pairs")))
+    return counts.select("file", sparse("pairs").alias("features")), names.select("index", "term")
 
 
 def lda_topics(spark: SparkSession, data_dir: str, k: int = 10, iterations: int = 10, top: int = 3,
-               seed: int = 1, vocab_size: int = 5000) -> DataFrame:
+               seed: int = 1, buckets: int = 1 << 18) -> DataFrame:
     """Ten topics over the text files as documents. One row per (file, topic): the
-    file's weight on the topic and the topic's three top terms."""
-    counts, vocab_terms = file_term_counts(spark, data_dir, vocab_size)
+    file's weight on the topic and the topic's three top terms. All terms take part, hashed
+    to ``buckets``; a bucket is shown by its most frequent term."""
+    counts, names = file_term_counts(spark, data_dir, buckets)
     model = LDA(k=k, maxIter=iterations, seed=seed, optimizer="online").fit(counts)
-    vocab = spark.createDataFrame(list(enumerate(vocab_terms)), "idx int, term string")
-    topics = (model.describeTopics(top).select("topic", F.posexplode("termIndices").alias("pos", "idx"))
-              .join(F.broadcast(vocab), "idx")
+    topics = (model.describeTopics(top).select("topic", F.posexplode("termIndices").alias("pos", "index"))
+              .join(names, "index")
               .groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("pos", "term"))).alias("_t"))
               .select("topic", F.col("_t.term").alias("top_terms")))
     mix = (model.transform(counts)
@@ -194,7 +197,7 @@ def word2vec_synonyms(spark: SparkSession, data_dir: str, word: str = "lorv", si
     """Word vectors of size 100 trained on the text lines (lower-cased white-space
     tokens, whole lines) and the ``n`` nearest words to ``word`` by cosine similarity."""
     lines = read_table(spark, data_dir, "text_lines", spread=True).select(words(F.col("line"), unicode_space=False).alias("tokens"))
-    w2v = Word2Vec(vectorSize=size, minCount=5, seed=seed, inputCol="tokens", outputCol="vec",
+    w2v = Word2Vec(vectorSize=size, minCount=1, seed=seed, inputCol="tokens", outputCol="vec",
                    numPartitions=max(1, spark.sparkContext.defaultParallelism // 2), maxIter=1)
     model = w2v.fit(lines.where(F.size("tokens") > 0))
     syn = model.findSynonyms(word, n)

@@ -122,7 +122,7 @@ def _numbered_features(numbered: DataFrame, dim: int) -> DataFrame:
     """``(line_no, features)`` for every numbered line; a line without features (or
     empty) is the zero vector."""
     toks = F.split(F.trim(F.col("line")), r"\s+")
-    feats = F.filter(F.slice(toks, 2, 1 << 20), lambda t: t.contains(":"))
+    feats = F.filter(F.slice(toks, 2, F.size(toks)), lambda t: t.contains(":"))
     entries = F.map_from_arrays(F.transform(feats, lambda t: F.split(t, ":").getItem(0).cast("int") - 1),
                                 F.transform(feats, lambda t: F.split(t, ":").getItem(1).cast("double")))
     dense = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), lambda i: F.coalesce(F.element_at(entries, i), F.lit(0.0)))
@@ -153,14 +153,15 @@ def vector_statistics(spark: SparkSession, data_dir: str, dim: int = DIM) -> Dat
     n = ent.count()
     vals = ent.select(F.explode(F.arrays_zip("indices", "values")).alias("e")).select(
         (F.col("e.indices") + 1).alias("dimension"), F.col("e.values").alias("v"))
-    agg = vals.groupBy("dimension").agg(F.sum("v").alias("s"), F.sum(F.col("v") * F.col("v")).alias("ss"),
+    agg = vals.groupBy("dimension").agg(F.avg("v").alias("m"), F.var_pop("v").alias("var"),
                                         F.count_if(F.col("v") != 0).alias("nnz"), F.count(F.lit(1)).alias("cnt"),
                                         F.min("v").alias("mn"), F.max("v").alias("mx"))
     dims = spark.range(1, dim + 1).select(F.col("id").cast("int").alias("dimension"))
     j = dims.join(agg, "dimension", "left")
-    s, ss, cnt = F.coalesce("s", F.lit(0.0)), F.coalesce("ss", F.lit(0.0)), F.coalesce("cnt", F.lit(0))
-    mean = s / F.lit(n)
-    var = F.when(F.lit(n) > 1, (ss - s * s / F.lit(n)) / F.lit(n - 1))
+    m, stored, cnt = F.coalesce("m", F.lit(0.0)), F.coalesce("var", F.lit(0.0)), F.coalesce("cnt", F.lit(0))
+    mean = m * cnt / F.lit(n)
+    # Squared deviations within the stored values, and between them and the absent zeros.
+    var = F.when(F.lit(n) > 1, (stored * cnt + m * m * cnt * (F.lit(n) - cnt) / F.lit(n)) / F.lit(n - 1))
     has_zero = cnt < F.lit(n)
     mn = F.when(has_zero, F.least(F.coalesce("mn", F.lit(0.0)), F.lit(0.0))).otherwise(F.col("mn"))
     mx = F.when(has_zero, F.greatest(F.coalesce("mx", F.lit(0.0)), F.lit(0.0))).otherwise(F.col("mx"))

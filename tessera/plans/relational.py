@@ -828,7 +828,7 @@ def random_columns(spark, data_dir):
 # --- generators and user code ---------------------------------------------------------------------
 
 TABLE_GENERATORS_SQL = """
-SELECT vec_id, pos, v FROM embeddings LATERAL VIEW posexplode(slice(embedding, 1, 4)) t AS pos, v
+SELECT vec_id, pos, v FROM embeddings LATERAL VIEW posexplode(embedding) t AS pos, v
 UNION ALL
 SELECT vec_id, stack_pos, stack_v FROM (
   SELECT vec_id, stack(2, 100, CAST(label AS FLOAT), 101, CAST(vec_id AS FLOAT)) AS (stack_pos, stack_v) FROM embeddings)
@@ -837,7 +837,7 @@ SELECT vec_id, p.pos, p.v FROM (SELECT vec_id, array(named_struct('pos', 200, 'v
 LATERAL VIEW inline(a) p
 """
 TABLE_GENERATORS_DUCK = """
-SELECT vec_id, pos - 1 AS pos, embedding[pos] AS v FROM embeddings, range(1, 5) r(pos) WHERE pos <= len(embedding)
+SELECT vec_id, pos - 1 AS pos, embedding[pos] AS v FROM embeddings, unnest(range(1, len(embedding) + 1)) r(pos)
 UNION ALL SELECT vec_id, 100, CAST(label AS FLOAT) FROM embeddings
 UNION ALL SELECT vec_id, 101, CAST(vec_id AS FLOAT) FROM embeddings
 UNION ALL SELECT vec_id, 200, CAST(label AS FLOAT) FROM embeddings

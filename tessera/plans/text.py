@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,11 +125,3 @@ SELECT term, count(*)::BIGINT AS df,
        CASE WHEN count(*) < 2 THEN 0.0 ELSE ln((any_value(d.docs) + 1) / (count(*) + 1)) END AS idf
 FROM p, d GROUP BY term
 """
-
-
-def tf_idf_vectors(docs: DataFrame, tokens_col: str = "tokens", min_doc_freq: int = 2,
-                   vocab_size: int = 1 << 18) -> DataFrame:
-    """TF-IDF vectors with pyspark.ml (term counts, then IDF with ``min_doc_freq``)."""
-    cv = CountVectorizer(inputCol=tokens_col, outputCol="tf", vocabSize=vocab_size).fit(docs)
-    tf = cv.transform(docs)
-    return IDF(inputCol="tf", outputCol="tfidf", minDocFreq=min_doc_freq).fit(tf).transform(tf)

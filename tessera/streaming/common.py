@@ -101,24 +101,3 @@ def final_watermark(q: StreamingQuery) -> dt.datetime | None:
         if wm:
             return dt.datetime.strptime(wm, "%Y-%m-%dT%H:%M:%S.%fZ")
     return None
-
-
-def rows_dropped_by_watermark(q: StreamingQuery) -> int:
-    """Input rows the stateful operators dropped as late, over the query's recent batches."""
-    total = 0
-    for p in q.recentProgress or []:
-        for op in p.get("stateOperators") or []:
-            total += int(op.get("numRowsDroppedByWatermark") or 0)
-    return total
-
-
-def observed(q: StreamingQuery, name: str, field: str) -> int:
-    """Sum of an observed metric over the query's recent batches."""
-    total = 0
-    for p in q.recentProgress or []:
-        m = (p.get("observedMetrics") or {}).get(name)
-        if m is not None:
-            values = m.asDict() if hasattr(m, "asDict") else dict(m)
-            if values.get(field) is not None:
-                total += int(values[field])
-    return total

@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 import pytest
 
 from tessera.ml import evaluation as ev
@@ -15,8 +16,8 @@ def test_linear_regression_matches_least_squares(spark, sf001):
     assert math.isclose(rows["plain"]["r2"], r2, rel_tol=1e-6)
 
 
-@pytest.mark.parametrize("fn", [m.tree_regression, m.glm, m.isotonic_regression, m.survival_regression, m.linear_svm,
-                                m.perceptron, m.one_vs_rest, m.bisecting_kmeans, m.gaussian_mixture,
+@pytest.mark.parametrize("fn", [m.tree_regression, m.glm, m.isotonic_regression, m.linear_svm,
+                                m.perceptron, m.one_vs_rest, m.bisecting_kmeans,
                                 m.sequential_patterns, m.stream_regression, ev.multilabel_metrics, ev.ranking_metrics,
                                 ev.ks_test])
 def test_fits_run(spark, sf001, fn):
@@ -46,3 +47,25 @@ def test_correlation(spark, sf001):
     r = ev.correlation(spark, sf001).collect()[0]
     assert math.isclose(r["pearson"], duck_for(sf001).sql(ev.CORRELATION_PEARSON_SQL).fetchall()[0][0], rel_tol=1e-6)
     assert -1 <= r["spearman"] <= 1
+
+
+def test_survival_fit_solves_its_score_equations(spark, sf001):
+    rows = np.array(duck_for(sf001).sql("""
+        WITH e AS (SELECT *, lead(ts) OVER (PARTITION BY user_id ORDER BY ts, event_id) AS nxt, max(ts) OVER () AS last FROM events)
+        SELECT value, (event_type = 'purchase')::DOUBLE, (epoch_us(coalesce(nxt, last)) - epoch_us(ts)) / 3.6e9 + 1e-3,
+               (nxt IS NOT NULL)::DOUBLE FROM e WHERE value IS NOT NULL AND event_type IS NOT NULL""").fetchall(), float)
+    r = m.survival_regression(spark, sf001).collect()[0]
+    x, hours, seen = rows[:, :2], rows[:, 2], rows[:, 3]
+    error = (np.log(hours) - x @ np.array(r["coefficients"]) - r["intercept"]) / r["scale"]
+    assert abs((np.exp(error) - seen).mean()) < 0.01
+    shares = -np.log(1 - np.array([0.25, 0.5, 0.75]))
+    want = np.exp(x.mean(0) @ np.array(r["coefficients"]) + r["intercept"]) * shares ** r["scale"]
+    assert np.allclose(r["quartiles"], want, rtol=1e-6)
+
+
+def test_mixture_keeps_the_mean_of_the_data(spark, sf001):
+    rows = m.gaussian_mixture(spark, sf001).collect()
+    x = np.array([r[0] for r in duck_for(sf001).sql("SELECT embedding FROM embeddings").fetchall()], float)
+    weights = np.array([r["weight"] for r in rows])
+    assert math.isclose(weights.sum(), 1.0, rel_tol=1e-6)
+    assert np.allclose(weights @ np.array([r["mean"] for r in rows]), x.mean(0), atol=1e-4)

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import students
+from tessera.sources import catalog
 from tests.oracle import assert_same, duck_for
 
 EXACT = [
@@ -28,3 +29,17 @@ def test_matches_sql(spark, request, which, fn, sql):
 def test_partition_filter_reads_only_f(spark, sf001):
     out = students.student_partitioned_load(spark, sf001)
     assert out.where(F.col("sex") == "F").count() == 1
+
+
+def test_merge_updates_keeps_and_inserts(spark):
+    old = spark.createDataFrame([("1", "a"), ("2", "b")], "id string, name string")
+    new = spark.createDataFrame([("2", "c"), ("3", "d")], "id string, name string")
+    assert sorted(map(tuple, students.merge_by_id(old, new, "id").collect())) == [("1", "a"), ("2", "c"), ("3", "d")]
+
+
+def test_only_written_partitions_are_replaced(spark, tmp_path):
+    catalog.create_partitioned_table(spark, "by_sex", "id STRING, sex STRING", ["sex"], str(tmp_path / "by_sex"))
+    for rows in ([("1", "F"), ("2", "M")], [("3", "M")]):
+        catalog.overwrite_partitions(spark.createDataFrame(rows, "id string, sex string"), "by_sex")
+    assert sorted(map(tuple, spark.table("by_sex").collect())) == [("1", "F"), ("3", "M")]
+    spark.sql("DROP TABLE by_sex")
