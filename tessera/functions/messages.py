@@ -98,6 +98,14 @@ def click_fields(value: Column) -> Column:
     return whole_object(value, CLICK_SCHEMA)
 
 
+def _is_string(parsed: Column, value: Column, field: str) -> Column:
+    """Whether ``field`` of the JSON object ``value``, read as text into ``parsed``, is a string there.
+    Only text that could stem from another JSON type is parsed a second time."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), f"$.{field}", "variant"))
+    other = parsed.rlike(r"^(-?[0-9][0-9.eE+-]*\z|true\z|false\z|\[|\{)")
+    return F.when(other, F.coalesce(kind == "STRING", F.lit(False))).otherwise(parsed.isNotNull())
+
+
 def parse_clicks(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add ``uid`` (trimmed, lower-cased), ``clicks`` (long), ``os_type`` (trimmed,
     lower-cased), ``event_ms`` (epoch ms when event_time is a digit string) and
@@ -106,12 +114,13 @@ def parse_clicks(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     m = click_fields(F.col("value"))
     parsed = feed.select(*cols, *([] if "value" in cols else ["value"]), m.alias("_m"))
     uid = F.col("_m.uid")
+    uid_ok = _is_string(uid, F.col("value"), "uid")
     cc = F.col("_m.click_count")
     cc_ok = cc.isNotNull() & (cc == F.floor(cc)) & cc.try_cast("long").isNotNull()
     is_object = F.col("_m").isNotNull() & F.json_object_keys(F.col("value")).isNotNull()
-    reason = (F.when(uid.isNotNull() & cc_ok, F.lit(None).cast("string"))
+    reason = (F.when(uid_ok & cc_ok, F.lit(None).cast("string"))
               .when(~F.coalesce(is_object, F.lit(False)), F.lit("not_json_object"))
-              .when(uid.isNull(), F.lit("bad_uid"))
+              .when(~uid_ok, F.lit("bad_uid"))
               .otherwise(F.lit("bad_click_count")))
     et = F.col("_m.event_time")
     return parsed.select(

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import words
-from ..operators.ranking import join_small
 from ..session import run_dir
 from ..tables import read_table
 
@@ -101,9 +100,9 @@ def naive_bayes_scores(train: DataFrame, score: DataFrame, smoothing: float = 1.
     seen = (toks.groupBy("label", "term").agg(F.count(F.lit(1)).alias("n"))
             .select("label", "term", (F.log((F.col("n") + smoothing) / denom) - dflt).alias("gain")))
     doc_toks = score.select("id", F.explode(words(F.col("text"), unicode_space=False)).alias("term"))
-    known = join_small(doc_toks, vocab, "term", "left_semi")
+    known = doc_toks.join(vocab, "term", "left_semi")
     per_doc = known.groupBy("id").agg(F.count(F.lit(1)).alias("m"))
-    gains = join_small(known, seen, "term").groupBy("id", "label").agg(F.sum("gain").alias("g"))
+    gains = known.join(seen, "term").groupBy("id", "label").agg(F.sum("gain").alias("g"))
     cls = F.explode(F.array(*[F.struct(F.lit(r["label"]).alias("label"),
                                        F.lit(_log(r["docs"] / n_docs) if r["docs"] else float("-inf")).alias("prior"),
                                        F.lit(default[r["label"]]).alias("dflt")) for r in classes]))

@@ -108,8 +108,8 @@ def order_feed_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
              .select("topic", "partition", "offset", "ts", "product_id", "price")
              .dropDuplicates(IDENTITY)
              .withColumn("event_date", F.to_date("ts")))
-    # Cluster each date's rows into few files before writing the partitioned table.
-    table = files.write_parquet(typed.repartition("event_date").drop("topic"),
+    # Few files for each date; a date with many rows is split over several tasks.
+    table = files.write_parquet(typed.hint("rebalance", F.col("event_date")).drop("topic"),
                                 os.path.join(out, "orders"), partition_by=["event_date"])
     return table.select("partition", "offset", "ts", "product_id", "price")
 

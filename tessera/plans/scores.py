@@ -59,8 +59,9 @@ SELECT class, rank, score FROM (
 def secondary_sort_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score records whose class is ``class<digits>``, numbered in (class number, score) order."""
     s = _scores(spark, data_dir).select(class_number(F.col("class")).alias("class_no"), "score")
-    s = s.where(F.col("class_no").isNotNull())
-    out = rowid.add_row_id(s, [F.col("class_no"), F.col("score")], name="seq")
+    # Equal scores are many: the third key lets a range boundary fall among them.
+    s = s.where(F.col("class_no").isNotNull()).withColumn("_tie", F.monotonically_increasing_id())
+    out = rowid.add_row_id(s, [F.col("class_no"), F.col("score"), F.col("_tie")], name="seq")
     return out.select("seq", "class_no", "score")
 
 

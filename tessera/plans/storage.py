@@ -230,7 +230,7 @@ def orders_table_lifecycle(spark, data_dir):
     spark.sql(f"ANALYZE TABLE {t2} COMPUTE STATISTICS")
     steps.append(("analyze", spark.table(t2).count()))
     compact_path = os.path.join(base, "compacted")
-    spark.table(t2).repartition(2).write.partitionBy("o_orderstatus").parquet(compact_path)
+    spark.table(t2).hint("rebalance").write.partitionBy("o_orderstatus").parquet(compact_path)
     steps.append(("compact", spark.read.parquet(compact_path).count()))
     steps.append(("multi_insert_other_table", spark.table(big).count()))
     return spark.createDataFrame(steps, "step string, rows bigint")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ..functions.text import split_on
 from ..functions.text import words as white_space_words
-from ..operators.ranking import join_small
 from ..session import run_dir
 from ..sources import kv
 from ..tables import read_table
@@ -151,7 +150,7 @@ def run_static_join_top_words(lines: DataFrame, scores: DataFrame, work: str, k:
     if not kv.has_data(spark, store):
         return spark.createDataFrame([], "word string, count bigint, score double, weight double")
     counts = kv.read_latest(spark, store, ["word"])
-    joined = join_small(counts, scores, "word").withColumn("weight", F.col("score") * F.col("count"))
+    joined = counts.join(scores, "word").withColumn("weight", F.col("score") * F.col("count"))
     return joined.orderBy(F.col("weight").desc(), "word").limit(k).select(
         "word", F.col("count").cast("long"), "score", "weight")
 

@@ -1,6 +1,7 @@
 import math
 
 from tessera.functions.distributions import chi2_sf, t_two_sided_p
+from tessera.functions.messages import parse_clicks
 from tessera.plans import clicks
 from tessera.streaming import clicks as sc
 from tessera.streaming import words
@@ -96,3 +97,10 @@ def test_batch_sql_and_static_join(spark, sf001):
     from tessera.plans import text
     assert_same(words.stream_batch_sql(spark, sf001), duck_for(sf001), text.WORD_COUNT_SQL)
     assert_same(words.stream_static_join(spark, sf001), duck_for(sf001), words.STREAM_STATIC_JOIN_SQL)
+
+
+def test_only_strings_are_users(spark):
+    users = ['"ab"', '"12"', '"[x"', '12', '1.5', 'true', '{"a":1}', '[1]', 'null']
+    rows = [(i, f'{{"uid":{u},"click_count":1}}') for i, u in enumerate(users)]
+    got = parse_clicks(spark.createDataFrame(rows, "offset long, value string"), keep=["offset"])
+    assert {r["offset"]: r["reason"] for r in got.collect()} == {i: None if i < 3 else "bad_uid" for i in range(len(users))}
