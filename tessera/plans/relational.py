@@ -487,6 +487,7 @@ SELECT c_custkey,
        EXISTS (SELECT 1 FROM orders o WHERE o.o_custkey = c.c_custkey AND o.o_orderpriority = '1-URGENT') AS has_urgent
 FROM customer c
 WHERE NOT EXISTS (SELECT 1 FROM orders o WHERE o.o_custkey = c.c_custkey AND o.o_totalprice > 500000)
+  AND c_custkey IN (SELECT o_custkey FROM orders)
 """
 
 
@@ -593,6 +594,8 @@ SELECT p_partkey, concat_ws('|', p_brand, p_type) AS brand_type, upper(p_brand)
        length(p_name) AS chars, octet_length(p_name) AS bytes, trim(concat('  ', p_brand, '  ')) AS trimmed,
        lpad(CAST(p_size AS STRING), 3, '0') AS padded, rpad(p_brand, 10, '.') AS rpadded, repeat('x', 2) AS xx,
        reverse(p_brand) AS rev, ascii(p_name) AS first_code,
+       ltrim(concat('  ', p_brand)) AS no_left, rtrim(concat(p_brand, space(2))) AS no_right, position('e' IN p_name) AS e_at,
+       bit_length(p_name) AS bits,
        CASE WHEN p_brand IS NOT NULL AND p_size IS NOT NULL THEN format_string('%s-%d', p_brand, p_size) END AS printf
 FROM part
 """
@@ -603,6 +606,7 @@ SELECT p_partkey, concat_ws('|', p_brand, p_type) AS brand_type, upper(p_brand)
        length(p_name) AS chars, octet_length(encode(p_name)) AS bytes, trim('  ' || p_brand || '  ') AS trimmed,
        lpad(CAST(p_size AS VARCHAR), 3, '0') AS padded, rpad(p_brand, 10, '.') AS rpadded, repeat('x', 2) AS xx,
        reverse(p_brand) AS rev, ascii(p_name) AS first_code,
+       p_brand AS no_left, p_brand AS no_right, position('e' IN p_name) AS e_at, bit_length(p_name) AS bits,
        CASE WHEN p_brand IS NOT NULL AND p_size IS NOT NULL THEN printf('%s-%d', p_brand, p_size) END AS printf
 FROM part
 """
@@ -634,6 +638,12 @@ SELECT p_partkey, hex(p_size) AS hex_size, unhex(hex(p_brand)) = encode(p_brand,
        decode(encode(p_brand, 'UTF-8'), 'UTF-8') AS decoded, hash(p_partkey) AS spark_hash
 FROM part
 """
+#: All but the row hash, which only Spark has.
+ENCODING_FUNCTIONS_DUCK = """
+SELECT p_partkey, printf('%X', p_size) AS hex_size, CASE WHEN p_brand IS NOT NULL THEN true END AS round_trip,
+       bin(p_size) AS bin_size, printf('%X', p_size) AS base16, p_brand AS decoded
+FROM part
+"""
 
 
 def encoding_functions(spark, data_dir):
@@ -667,14 +677,16 @@ MATH_FUNCTIONS_SQL = """
 SELECT l_orderkey, l_linenumber, abs(l_discount - 0.05) AS a, sign(l_discount - 0.05) AS s, round(l_extendedprice, -2) AS r,
        ceil(l_quantity / 7) AS c, floor(l_quantity / 7) AS f, sqrt(l_quantity) AS sq, pow(l_discount, 2) AS p2,
        exp(l_discount) AS e, ln(l_quantity) AS lnq, log10(l_quantity) AS lg, log2(l_quantity) AS l2,
-       sin(l_discount) AS si, cos(l_discount) AS co, degrees(pi() / 4) AS d45, radians(180) AS rpi, e() AS euler
+       sin(l_discount) AS si, cos(l_discount) AS co, tan(l_discount) AS ta, cot(l_discount + 1) AS ct, asin(l_discount) AS asi,
+       acos(l_discount) AS aco, atan(l_discount) AS ata, degrees(pi() / 4) AS d45, radians(180) AS rpi, e() AS euler
 FROM lineitem WHERE l_quantity > 0
 """
 MATH_FUNCTIONS_DUCK = """
 SELECT l_orderkey, l_linenumber, abs(l_discount - 0.05) AS a, sign(l_discount - 0.05) AS s, round(l_extendedprice, -2) AS r,
        ceil(l_quantity / 7)::BIGINT AS c, floor(l_quantity / 7)::BIGINT AS f, sqrt(l_quantity) AS sq, pow(l_discount, 2) AS p2,
        exp(l_discount) AS e, ln(l_quantity) AS lnq, log10(l_quantity) AS lg, log2(l_quantity) AS l2,
-       sin(l_discount) AS si, cos(l_discount) AS co, degrees(pi() / 4) AS d45, radians(180) AS rpi, exp(1) AS euler
+       sin(l_discount) AS si, cos(l_discount) AS co, tan(l_discount) AS ta, cot(l_discount + 1) AS ct, asin(l_discount) AS asi,
+       acos(l_discount) AS aco, atan(l_discount) AS ata, degrees(pi() / 4) AS d45, radians(180) AS rpi, exp(1) AS euler
 FROM lineitem WHERE l_quantity > 0
 """
 
@@ -687,14 +699,18 @@ DATETIME_FUNCTIONS_SQL = """
 SELECT event_id, to_date(ts) AS day, year(ts) AS y, month(ts) AS m, dayofmonth(ts) AS d, hour(ts) AS h,
        minute(ts) AS mi, second(ts) AS s, dayofweek(ts) AS dow, weekofyear(ts) AS woy,
        date_add(to_date(ts), 7) AS next_week, date_sub(to_date(ts), 1) AS yesterday,
-       datediff(to_date(ts), DATE'2024-01-01') AS days_in, unix_seconds(CAST(ts AS TIMESTAMP)) AS epoch
+       datediff(to_date(ts), DATE'2024-01-01') AS days_in, unix_seconds(CAST(ts AS TIMESTAMP)) AS epoch,
+       CAST(to_timestamp(date_format(ts, 'dd/MM/yyyy HH:mm'), 'dd/MM/yyyy HH:mm') AS TIMESTAMP_NTZ) AS parsed,
+       CAST(from_utc_timestamp(ts, 'Asia/Shanghai') AS TIMESTAMP_NTZ) AS in_shanghai,
+       CAST(ts + INTERVAL '1 02' DAY TO HOUR AS TIMESTAMP_NTZ) AS later
 FROM events
 """
 DATETIME_FUNCTIONS_DUCK = """
 SELECT event_id, CAST(ts AS DATE) AS day, year(ts) AS y, month(ts) AS m, day(ts) AS d, hour(ts) AS h,
        minute(ts) AS mi, second(ts) AS s, dayofweek(ts) + 1 AS dow, weekofyear(ts) AS woy,
        CAST(ts AS DATE) + 7 AS next_week, CAST(ts AS DATE) - 1 AS yesterday,
-       datediff('day', DATE '2024-01-01', CAST(ts AS DATE)) AS days_in, floor(epoch(ts))::BIGINT AS epoch
+       datediff('day', DATE '2024-01-01', CAST(ts AS DATE)) AS days_in, floor(epoch(ts))::BIGINT AS epoch,
+       date_trunc('minute', ts) AS parsed, ts + INTERVAL 8 HOUR AS in_shanghai, ts + INTERVAL 26 HOUR AS later
 FROM events
 """
 

@@ -34,7 +34,11 @@ def test_matches_sql(spark, sf001, fn, sql):
     assert_same(fn(spark, sf001), duck_for(sf001), sql)
 
 
-@pytest.mark.parametrize("fn", [r.approx_distinct, r.encoding_functions, r.casts_and_literals, r.map_functions,
+@pytest.mark.parametrize("fn", [r.approx_distinct, r.casts_and_literals, r.map_functions,
                                 r.random_columns])
 def test_runs(spark, sf001, fn):
     assert fn(spark, sf001).count() > 0
+
+
+def test_encodings(spark, sf001):
+    assert_same(r.encoding_functions(spark, sf001).drop("spark_hash"), duck_for(sf001), r.ENCODING_FUNCTIONS_DUCK)
