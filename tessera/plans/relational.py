@@ -752,6 +752,12 @@ SELECT o_orderkey, CAST(o_totalprice AS DECIMAL(12, 2)) AS money, try_cast(o_ord
        DATE'2024-01-01' AS d, TIMESTAMP'2024-01-01 00:00:00' AS t, X'CAFE' AS b, 1.5D AS dbl, 7L AS lng
 FROM orders
 """
+CASTS_AND_LITERALS_DUCK = """
+SELECT o_orderkey, CAST(o_totalprice AS DECIMAL(12, 2)) AS money, TRY_CAST(o_orderpriority AS INTEGER) AS not_a_number,
+       trunc(CAST(o_totalprice AS DECIMAL(20, 2)))::BIGINT AS truncated, CAST(o_orderkey AS VARCHAR) AS key_text,
+       DATE '2024-01-01' AS d, TIMESTAMP '2024-01-01 00:00:00' AS t, '\\xCA\\xFE'::BLOB AS b, 1.5::DOUBLE AS dbl, 7::BIGINT AS lng
+FROM orders
+"""
 
 
 def casts_and_literals(spark, data_dir):
@@ -783,6 +789,9 @@ SELECT event_id, m['k'] AS k, map_keys(m) AS keys, try_element_at(m, 'missing')
        str_to_map(concat('type:', event_type), ',', ':')['type'] AS type_from_map
 FROM (SELECT event_id, event_type, from_json(props, 'map<string,int>') AS m FROM events)
 """
+MAP_FUNCTIONS_DUCK = """
+SELECT event_id, CAST(props->>'$.k' AS INTEGER) AS k, json_keys(props) AS keys, NULL AS missing, event_type AS type_from_map FROM events
+"""
 
 
 def map_functions(spark, data_dir):

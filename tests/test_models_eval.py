@@ -1,6 +1,9 @@
 import math
+import os
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tessera.ml import evaluation as ev
@@ -25,10 +28,19 @@ def test_fits_run(spark, sf001, fn):
     assert rows
 
 
-def test_classifier_reports(spark, sf001):
+def test_classifiers_find_separate_groups(spark, sf0001, tmp_path):
+    """Vectors made up for the test: each label has a centre of its own."""
+    for name in os.listdir(sf0001):
+        if name != "embeddings.parquet":
+            os.symlink(os.path.join(sf0001, name), tmp_path / name)
+    draw = np.random.default_rng(4)
+    centres = draw.normal(size=(10, 64))
+    rows = [(i, (centres[i % 10] + 0.2 * draw.normal(size=64)).tolist(), i % 10) for i in range(600)]
+    table = pa.table(dict(zip(["vec_id", "embedding", "label"], map(list, zip(*rows)))))
+    pq.write_table(table, tmp_path / "embeddings.parquet")
     for fn in (m.perceptron, m.one_vs_rest, m.linear_svm):
-        r = fn(spark, sf001).collect()[0]
-        assert r["test_rows"] > 0 and 0.0 <= r["accuracy"] <= 1.0
+        r = fn(spark, str(tmp_path)).collect()[0]
+        assert r["test_rows"] > 100 and r["accuracy"] > 0.95, fn.__name__
 
 
 def test_iso_monotone(spark, sf001):

@@ -34,10 +34,23 @@ def test_matches_sql(spark, sf001, fn, sql):
     assert_same(fn(spark, sf001), duck_for(sf001), sql)
 
 
-@pytest.mark.parametrize("fn", [r.approx_distinct, r.casts_and_literals, r.map_functions,
-                                r.random_columns])
-def test_runs(spark, sf001, fn):
-    assert fn(spark, sf001).count() > 0
+@pytest.mark.parametrize("fn,sql", [(r.casts_and_literals, r.CASTS_AND_LITERALS_DUCK), (r.map_functions, r.MAP_FUNCTIONS_DUCK)])
+def test_typed_values(spark, sf001, fn, sql):
+    assert_same(fn(spark, sf001), duck_for(sf001), sql)
+
+
+def test_distinct_estimates_are_close(spark, sf001):
+    exact = dict(duck_for(sf001).sql("SELECT l_returnflag, count(DISTINCT l_partkey) FROM lineitem GROUP BY 1").fetchall())
+    got = {x["l_returnflag"]: x["approx_parts"] for x in r.approx_distinct(spark, sf001).collect()}
+    assert set(got) == set(exact) and all(abs(got[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
+def test_random_columns_follow_their_distributions(spark, sf001):
+    rows = r.random_columns(spark, sf001).collect()
+    n, u, z = len(rows), [x["u"] for x in rows], [x["z"] for x in rows]
+    assert len({x["id"] for x in rows}) == n and 0 <= min(u) and max(u) < 1
+    assert abs(sum(u) / n - 0.5) < 2 / n ** 0.5 and abs(sum(z) / n) < 5 / n ** 0.5
+    assert abs(sum(x * x for x in z) / n - 1) < 8 / n ** 0.5
 
 
 def test_encodings(spark, sf001):
