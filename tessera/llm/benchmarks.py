@@ -5,6 +5,9 @@ template. Benchmark items are cut into windows at every word and documents into
 side; a common passage of 13 words always holds one whole window of a document. Windows meet in
 a hash join, and each match is followed to both sides and its placeholders compared: equal values
 must stand where the benchmark has equal values.
+
+Capitals show names, but a copy may be in other letter case. So windows are also compared in lower
+case with the names as they are, and word for word.
 """
 
 from __future__ import annotations
@@ -22,23 +25,31 @@ BITS = 1 << 20  # of the filter that keeps windows without a partner out of the
 
 UNITS = ("km|cm|mm|m|kg|g|mg|lb|oz|l|ml|s|ms|h|min|minutes?|hours?|days?|weeks?|months?|years?|miles?|meters?|metres?|feet|inches"
          "|percent|dollars?|euros?|pounds?|cents?|degrees?")
-#: A capital letter in mid-sentence begins a name; a unit follows a number.
+#: A capital letter begins a name, in mid-sentence for certain; a unit follows a number.
+CAPITALISED = r"(?<![\p{L}\p{N}'’-])\p{Lu}[\p{L}'’-]*"
 NAME = r"(?<=[\p{L},;] )\p{Lu}[\p{L}'’-]*"
 NUMBER = r"[$€£]?\d+(?:[.,:/]\d+)*%?"
-BREAK = r"""[.,;:!?)"']*[\x20\x09-\x0D]+"""
+BREAK = r"""[.,;:!?)"'”’\]]*[\x20\x09-\x0D]+["'“‘(\[]*"""
+#: Where a passage can lie around a window: its first word and its length, the longest first.
+SPANS = sorted(((BESIDE + 1 - before, before + WINDOW + after) for before in range(BESIDE + 1) for after in range(BESIDE + 1)
+                if before + WINDOW + after >= LEAST), key=lambda span: -span[1])
+
+
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(text), BREAK), "")
 
 
-def template_words(text: Column) -> Column:
-    """The words of a text in lower case without the punctuation after them; names are ``@``, numbers
-    ``#`` and units ``~``. There are as many as :func:`plain_words` finds."""
-    text = F.regexp_replace(F.concat(text, F.lit(" ")), NAME, "@")
-    text = F.regexp_replace(text, NUMBER, "#")
-    return F.split(F.regexp_replace(F.lower(text), rf"(?<=# )(?:{UNITS})(?=[.,;:!? ])", "~"), BREAK)
+def template_words(text: Column, names: str | None = CAPITALISED) -> Column:
+    """The words of a text in lower case without the punctuation around them; ``names`` are ``@``,
+    numbers ``#`` and units ``~``. There are as many as :func:`plain_words` finds."""
+    text = F.concat(F.lit(" "), text, F.lit(" "))
+    text = F.regexp_replace(F.regexp_replace(text, names, "@") if names else text, NUMBER, "#")
+    return _split(F.regexp_replace(F.lower(text), rf"(?<=# )(?:{UNITS})(?=[.,;:!? ])", "~"))
 
 
 def plain_words(text: Column) -> Column:
     """The words of a text in lower case, split where its template is split."""
-    return F.split(F.lower(F.concat(text, F.lit(" "))), BREAK)
+    return _split(F.concat(F.lit(" "), text, F.lit(" ")))
 
 
 def _around(words: Column, start: Column) -> Column:
@@ -64,36 +75,53 @@ def _filter_bits(windows: DataFrame) -> Column:
     return F.split(F.lit(",".join(bits)), ",").cast("array<bigint>")
 
 
-def _run(same: Column) -> Column:
-    """How many trues an array ends with."""
-    return F.aggregate(same, F.lit(0), lambda n, x: F.when(x, n + 1).otherwise(0))
+def _is_value(word: Column) -> Column:
+    return word.rlike("[@#~]")
+
+
+def _item_windows(items: DataFrame, item: str, text: str) -> DataFrame:
+    """Every window of the items: its ``hash`` and the words around it in three forms. Templates need enough plain words around them."""
+    words = (items.select(F.col(item).alias("_item"), F.coalesce(text, F.lit("")).alias("_text"))
+             .select("_item", template_words(F.col("_text")).alias("t"), template_words(F.col("_text"), None).alias("n"),
+                     plain_words(F.col("_text")).alias("p"), template_words(F.col("_text"), NAME).alias("m")))
+    cut = lambda form: _windows(F.col(form), 1)
+    form = lambda name, exact: F.transform(cut(name), lambda w: F.struct(w["start"], w["hash"], F.lit(exact).alias("exact")))
+    return (words.select("*", F.inline(F.concat(form("t", False), form("n", False), form("p", True))))
+            .select("_item", "hash", "exact", *[_around(F.col(c), F.col("start")).alias(f"item_{c}") for c in "tpm"])
+            .where(F.col("exact") | (F.size(F.filter("item_m", lambda x: (x != "") & ~_is_value(x))) >= LITERAL)).drop("exact").distinct())
 
 
 def leaked_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id") -> DataFrame:
     """``key, item, words, changed`` for each document and benchmark item that share a passage: how long
     it is (up to 19 words are counted), and whether names, numbers or units differ in it.
 
-    A passage has at least 13 words, 8 of them plain, so shorter items are never found. Null, empty
-    and short texts match nothing; rows with the same key are one document."""
-    own = (items.select(F.col(item).alias("_item"), F.coalesce(text, F.lit("")).alias("_text"))
-           .select("_item", template_words(F.col("_text")).alias("t"), plain_words(F.col("_text")).alias("p"))
-           .select("_item", "t", "p", F.inline(_windows(F.col("t"), 1)))
-           .select("_item", "hash", _around(F.col("t"), F.col("start")).alias("item_t"), _around(F.col("p"), F.col("start")).alias("item_p")).distinct())
+    A passage has at least 13 words, so shorter items are never found. 8 of its words
+    must be plain ones. Null and empty texts match nothing; rows with the same key are one document."""
+    own = _item_windows(items, item, text)
     bits = _filter_bits(own)
     possible = lambda w: F.getbit(F.get(bits, F.pmod(F.shiftright(w["hash"], 6), F.lit(BITS // 64)).cast("int")), w["hash"].bitwiseAND(F.lit(63)).cast("int")) == 1
-    found = (docs.select(F.col(key).alias("_key"), F.coalesce(text, F.lit("")).alias("_text")).withColumn("t", template_words(F.col("_text")))
-             .select("_key", "_text", "t", F.inline(F.filter(_windows(F.col("t"), WINDOW), possible)))
-             .select("_key", "hash", _around(F.col("t"), F.col("start")).alias("t"), _around(plain_words(F.col("_text")), F.col("start")).alias("p")))
-    same = F.zip_with("t", "item_t", lambda a, b: (a == b) & (a != ""))
-    before, after = _run(F.slice(same, 1, BESIDE)), _run(F.reverse(F.slice(same, BESIDE + WINDOW + 1, BESIDE)))
-    part = lambda words: F.slice(words, BESIDE + 1 - F.col("before"), F.col("words"))
-    values = F.filter(F.arrays_zip(part("t").alias("t"), part("p").alias("p"), part("item_p").alias("q")), lambda x: x["t"].rlike("[@#~]"))
-    pair = F.transform("slots", lambda x: F.struct(x["p"], x["q"]))
-    distinct = lambda side: F.size(F.array_distinct(F.transform("slots", lambda x: x[side])))
-    return (found.join(own, "hash").withColumns({"before": before, "words": before + WINDOW + after}).where(F.col("words") >= LEAST)
-            .withColumn("slots", values).where(F.col("words") - F.size("slots") >= LITERAL)
-            .where((F.size(F.array_distinct(pair)) == distinct("p")) & (distinct("p") == distinct("q")))
-            .groupBy("_key", "_item").agg(F.max("words").alias("words"), F.min(F.exists("slots", lambda x: x["p"] != x["q"])).alias("changed"))
+    found = (docs.select(F.col(key).alias("_key"), F.coalesce(text, F.lit("")).alias("_text"))
+             .withColumns({"t": template_words(F.col("_text")), "n": template_words(F.col("_text"), None), "p": plain_words(F.col("_text"))})
+             .select("_key", "t", "p", F.inline(F.array_distinct(F.concat(*[F.filter(_windows(F.col(form), WINDOW), possible) for form in "tnp"]))))
+             .select("_key", "hash", _around(F.col("t"), F.col("start")).alias("t"), _around(F.col("p"), F.col("start")).alias("p")))
+    words = F.transform(F.arrays_zip("t", "p", "item_t", "item_p", "item_m"), lambda x: F.struct(
+        ((x["item_p"] != "") & ((x["p"] == x["item_p"]) | (x["t"] == x["item_t"]))).alias("same"), (x["p"] == x["item_p"]).alias("equal"),
+        _is_value(x["item_m"]).alias("value"), _is_value(x["item_t"]).alias("slot"), x["p"].alias("p"), x["item_p"].alias("q")))
+
+    def matches(span: Column) -> Column:
+        part = F.slice("around", span["first"], span["words"])
+        slots = F.filter(part, lambda x: x["slot"])
+        pairs = F.array_distinct(F.transform(slots, lambda x: F.struct(x["p"], x["q"])))
+        distinct = lambda side: F.size(F.array_distinct(F.transform(slots, lambda x: x[side])))
+        consistent = (F.size(pairs) == distinct("p")) & (distinct("p") == distinct("q"))
+        plain = F.size(F.filter(part, lambda x: x["equal"] & ~x["value"]))
+        return F.forall(part, lambda x: x["same"]) & (plain >= LITERAL) & consistent
+
+    spans = F.array(*[F.struct(F.lit(a).alias("first"), F.lit(n).alias("words")) for a, n in SPANS])
+    return (found.join(own, "hash").select("_key", "_item", words.alias("around"), spans.alias("spans"))
+            .withColumn("span", F.get(F.filter("spans", matches), F.lit(0))).where("span is not null")
+            .withColumn("changed", F.exists(F.slice("around", F.col("span.first"), F.col("span.words")), lambda x: ~x["equal"]))
+            .groupBy("_key", "_item").agg(F.max("span.words").alias("words"), F.min("changed").alias("changed"))
             .withColumnsRenamed({"_key": key, "_item": item}))
 
 

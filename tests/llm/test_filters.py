@@ -75,3 +75,16 @@ def test_changed_questions_are_found(spark):
     items = spark.createDataFrame([(8, item), (9, None)], "item_id long, text string")
     assert {(r["doc_id"], r["item_id"], r["changed"]) for r in leaked_items(docs, items).collect()} == {(1, 8, False), (2, 8, True)}
     assert leaked_items(docs, items.limit(0)).count() == leaked_items(docs.limit(0), items).count() == 0
+
+
+def _leaks(spark, item, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r["doc_id"]: r["changed"] for r in leaked_items(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()}
+
+
+def test_names_are_found_in_any_case_and_place(spark):
+    passage = "In the early spring Alice Brown met Carl Young near Green Lake while Dora Hill and her brother walked home again."
+    assert _leaks(spark, passage, passage.lower(), f"so {passage.upper()}", passage) == {0: False, 1: False, 2: False}
+    item = "Alice has 5 apples. Bob gives her 3 more apples. Carol takes 2 apples away. How many apples are left?"
+    other = "Dora has 7 apples. Emil gives her 4 more apples. Fay takes 6 apples away. How many apples are left?"
+    assert _leaks(spark, item, f"Solve this. {other}", item.lower().replace("5", "8")) == {0: True, 1: True}
