@@ -20,7 +20,7 @@ from ..tables import read_table
 WINDOW = 7
 LEAST = 2 * WINDOW - 1  # words that a document must share with an item
 BESIDE = LEAST - WINDOW  # words to each side of a window that can matter
-LITERAL = 8  # so many of them must be plain words
+LITERAL = 8  # so many of them must be plain words if values differ
 BITS = 1 << 20  # of the filter that keeps windows without a partner out of the join
 
 UNITS = ("km|cm|mm|m|kg|g|mg|lb|oz|l|ml|s|ms|h|min|minutes?|hours?|days?|weeks?|months?|years?|miles?|meters?|metres?|feet|inches"
@@ -95,8 +95,8 @@ def leaked_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
     """``key, item, words, changed`` for each document and benchmark item that share a passage: how long
     it is (up to 19 words are counted), and whether names, numbers or units differ in it.
 
-    A passage has at least 13 words, so shorter items are never found. 8 of its words
-    must be plain ones. Null and empty texts match nothing; rows with the same key are one document."""
+    A passage has at least 13 words, so shorter items are never found. If values differ, 8 of its
+    words must be plain ones. Null and empty texts match nothing; rows with the same key are one document."""
     own = _item_windows(items, item, text)
     bits = _filter_bits(own)
     possible = lambda w: F.getbit(F.get(bits, F.pmod(F.shiftright(w["hash"], 6), F.lit(BITS // 64)).cast("int")), w["hash"].bitwiseAND(F.lit(63)).cast("int")) == 1
@@ -115,7 +115,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
         distinct = lambda side: F.size(F.array_distinct(F.transform(slots, lambda x: x[side])))
         consistent = (F.size(pairs) == distinct("p")) & (distinct("p") == distinct("q"))
         plain = F.size(F.filter(part, lambda x: x["equal"] & ~x["value"]))
-        return F.forall(part, lambda x: x["same"]) & (plain >= LITERAL) & consistent
+        return F.forall(part, lambda x: x["same"]) & (F.forall(part, lambda x: x["equal"]) | ((plain >= LITERAL) & consistent))
 
     spans = F.array(*[F.struct(F.lit(a).alias("first"), F.lit(n).alias("words")) for a, n in SPANS])
     return (found.join(own, "hash").select("_key", "_item", words.alias("around"), spans.alias("spans"))

@@ -88,3 +88,8 @@ def test_names_are_found_in_any_case_and_place(spark):
     item = "Alice has 5 apples. Bob gives her 3 more apples. Carol takes 2 apples away. How many apples are left?"
     other = "Dora has 7 apples. Emil gives her 4 more apples. Fay takes 6 apples away. How many apples are left?"
     assert _leaks(spark, item, f"Solve this. {other}", item.lower().replace("5", "8")) == {0: True, 1: True}
+
+
+def test_copies_full_of_numbers_are_found(spark):
+    item = "Find the median of 12, 15, 18, 21, 22, 27, 30, 34, 38, 41, 45, 47, 50, 52, 55, 58, 60."
+    assert _leaks(spark, item, f"Now: {item}", "Find the median of " + ", ".join(map(str, range(70, 87))) + ".") == {0: False}
