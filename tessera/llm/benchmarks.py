@@ -2,9 +2,10 @@
 
 Numbers, names and units become typed placeholders, so a question with other values keeps its
 template. Benchmark items are cut into windows at every word and documents into windows side by
-side; a common passage of 13 words always holds one whole window of a document. Windows meet in
-a hash join, and each match is followed to both sides and its placeholders compared: equal values
-must stand where the benchmark has equal values.
+side; a common passage of 13 words always holds one whole window of a document. Shorter items are
+one window, and documents are cut at every word for them. Windows meet in a hash join, and each
+match is followed to both sides and its placeholders compared: equal values must stand where the
+benchmark has equal values.
 
 Capitals show names, but a copy may be in other letter case. So windows are also compared in lower
 case with the names as they are, and word for word.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from ..tables import read_table
 
 WINDOW = 7
-LEAST = 2 * WINDOW - 1  # words that a document must share with an item
+LEAST = 2 * WINDOW - 1  # words that a document must share with an item, or all if it has fewer
 BESIDE = LEAST - WINDOW  # words to each side of a window that can matter
 LITERAL = 8  # so many of them must be plain words if values differ
 BITS = 1 << 20  # of the filter that keeps windows without a partner out of the join
@@ -54,15 +55,16 @@ def plain_words(text: Column) -> Column:
 
 def _around(words: Column, start: Column) -> Column:
     """The window that begins after ``start`` words, with BESIDE words or blanks to each side."""
-    blank = F.array_repeat(F.lit(""), BESIDE)
-    return F.slice(F.concat(blank, words, blank), start + 1, WINDOW + 2 * BESIDE)
+    blank = F.array_repeat(F.lit(""), LEAST)
+    return F.slice(F.concat(F.slice(blank, 1, BESIDE), words, blank), start + 1, WINDOW + 2 * BESIDE)
 
 
-def _windows(words: Column, step: int) -> Column:
+def _windows(words: Column, length: int | Column, step: int) -> Column:
     """``start, hash`` of each whole window, one every ``step`` words."""
-    last = F.size(words) - WINDOW
+    length = F.lit(length) if isinstance(length, int) else length
+    last = F.size(words) - length
     starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step))).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda s: F.struct(s.alias("start"), F.xxhash64(F.slice(words, s + 1, WINDOW)).alias("hash")))
+    return F.transform(starts, lambda s: F.struct(s.alias("start"), F.xxhash64(F.slice(words, s + 1, length)).alias("hash")))
 
 
 def _filter_bits(windows: DataFrame) -> Column:
@@ -80,14 +82,16 @@ def _is_value(word: Column) -> Column:
 
 
 def _item_windows(items: DataFrame, item: str, text: str) -> DataFrame:
-    """Every window of the items: its ``hash`` and the words around it in three forms. Templates need enough plain words around them."""
+    """Every window of the items: its ``hash``, the words around it in three forms, and ``whole``, the
+    number of words of an item that is one window. Templates need enough plain words around them."""
     words = (items.select(F.col(item).alias("_item"), F.coalesce(text, F.lit("")).alias("_text"))
              .select("_item", template_words(F.col("_text")).alias("t"), template_words(F.col("_text"), None).alias("n"),
-                     plain_words(F.col("_text")).alias("p"), template_words(F.col("_text"), NAME).alias("m")))
-    cut = lambda form: _windows(F.col(form), 1)
+                     plain_words(F.col("_text")).alias("p"), template_words(F.col("_text"), NAME).alias("m"))
+             .where(F.size("p") > 0).withColumn("whole", F.when(F.size("p") < LEAST, F.size("p"))))
+    cut = lambda form: _windows(F.col(form), F.coalesce("whole", F.lit(WINDOW)), 1)
     form = lambda name, exact: F.transform(cut(name), lambda w: F.struct(w["start"], w["hash"], F.lit(exact).alias("exact")))
     return (words.select("*", F.inline(F.concat(form("t", False), form("n", False), form("p", True))))
-            .select("_item", "hash", "exact", *[_around(F.col(c), F.col("start")).alias(f"item_{c}") for c in "tpm"])
+            .select("_item", "hash", "whole", "exact", *[_around(F.col(c), F.col("start")).alias(f"item_{c}") for c in "tpm"])
             .where(F.col("exact") | (F.size(F.filter("item_m", lambda x: (x != "") & ~_is_value(x))) >= LITERAL)).drop("exact").distinct())
 
 
@@ -95,14 +99,16 @@ def leaked_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
     """``key, item, words, changed`` for each document and benchmark item that share a passage: how long
     it is (up to 19 words are counted), and whether names, numbers or units differ in it.
 
-    A passage has at least 13 words, so shorter items are never found. If values differ, 8 of its
+    A passage has at least 13 words, or is the whole item if that is shorter. If values differ, 8 of its
     words must be plain ones. Null and empty texts match nothing; rows with the same key are one document."""
     own = _item_windows(items, item, text)
     bits = _filter_bits(own)
+    lengths = sorted(r["whole"] for r in own.where("whole is not null").select("whole").distinct().collect())  # fewer than LEAST
     possible = lambda w: F.getbit(F.get(bits, F.pmod(F.shiftright(w["hash"], 6), F.lit(BITS // 64)).cast("int")), w["hash"].bitwiseAND(F.lit(63)).cast("int")) == 1
+    cuts = [(form, WINDOW, WINDOW) for form in "tnp"] + [(form, n, 1) for n in lengths for form in ("tnp" if n >= LITERAL else "p")]
     found = (docs.select(F.col(key).alias("_key"), F.coalesce(text, F.lit("")).alias("_text"))
              .withColumns({"t": template_words(F.col("_text")), "n": template_words(F.col("_text"), None), "p": plain_words(F.col("_text"))})
-             .select("_key", "t", "p", F.inline(F.array_distinct(F.concat(*[F.filter(_windows(F.col(form), WINDOW), possible) for form in "tnp"]))))
+             .select("_key", "t", "p", F.inline(F.array_distinct(F.concat(*[F.filter(_windows(F.col(form), length, step), possible) for form, length, step in cuts]))))
              .select("_key", "hash", _around(F.col("t"), F.col("start")).alias("t"), _around(F.col("p"), F.col("start")).alias("p")))
     words = F.transform(F.arrays_zip("t", "p", "item_t", "item_p", "item_m"), lambda x: F.struct(
         ((x["item_p"] != "") & ((x["p"] == x["item_p"]) | (x["t"] == x["item_t"]))).alias("same"), (x["p"] == x["item_p"]).alias("equal"),
@@ -117,7 +123,8 @@ def leaked_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
         plain = F.size(F.filter(part, lambda x: x["equal"] & ~x["value"]))
         return F.forall(part, lambda x: x["same"]) & (F.forall(part, lambda x: x["equal"]) | ((plain >= LITERAL) & consistent))
 
-    spans = F.array(*[F.struct(F.lit(a).alias("first"), F.lit(n).alias("words")) for a, n in SPANS])
+    span = lambda first, length: F.struct(F.lit(first).alias("first"), length.alias("words"))
+    spans = F.when(F.col("whole").isNotNull(), F.array(span(BESIDE + 1, F.col("whole")))).otherwise(F.array(*[span(a, F.lit(n)) for a, n in SPANS]))
     return (found.join(own, "hash").select("_key", "_item", words.alias("around"), spans.alias("spans"))
             .withColumn("span", F.get(F.filter("spans", matches), F.lit(0))).where("span is not null")
             .withColumn("changed", F.exists(F.slice("around", F.col("span.first"), F.col("span.words")), lambda x: ~x["equal"]))

@@ -93,3 +93,10 @@ def test_names_are_found_in_any_case_and_place(spark):
 def test_copies_full_of_numbers_are_found(spark):
     item = "Find the median of 12, 15, 18, 21, 22, 27, 30, 34, 38, 41, 45, 47, 50, 52, 55, 58, 60."
     assert _leaks(spark, item, f"Now: {item}", "Find the median of " + ", ".join(map(str, range(70, 87))) + ".") == {0: False}
+
+
+def test_short_items_are_found_whole(spark):
+    item = "What is the capital city of the state of New South Wales?"
+    assert _leaks(spark, item, f'They ask: "{item}" Then they wait.', item.lower(), item.replace("New South Wales", "Old West Kent"),
+                  item.replace("capital", "largest"), "What is the capital city of the state?") == {0: False, 1: False, 2: True}
+    assert _leaks(spark, "Who wrote Hamlet?", "Tell me who wrote Hamlet.", "Who wrote Macbeth?") == {0: False}
