@@ -118,8 +118,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
         part = F.slice("around", span["first"], span["words"])
         slots = F.filter(part, lambda x: x["slot"])
         pairs = F.array_distinct(F.transform(slots, lambda x: F.struct(x["p"], x["q"])))
-        distinct = lambda side: F.size(F.array_distinct(F.transform(slots, lambda x: x[side])))
-        consistent = (F.size(pairs) == distinct("p")) & (distinct("p") == distinct("q"))
+        consistent = F.size(pairs) == F.size(F.array_distinct(F.transform(slots, lambda x: x["q"])))
         plain = F.size(F.filter(part, lambda x: x["equal"] & ~x["value"]))
         return F.forall(part, lambda x: x["same"]) & (F.forall(part, lambda x: x["equal"]) | ((plain >= LITERAL) & consistent))
 

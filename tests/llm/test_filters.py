@@ -100,3 +100,9 @@ def test_short_items_are_found_whole(spark):
     assert _leaks(spark, item, f'They ask: "{item}" Then they wait.', item.lower(), item.replace("New South Wales", "Old West Kent"),
                   item.replace("capital", "largest"), "What is the capital city of the state?") == {0: False, 1: False, 2: True}
     assert _leaks(spark, "Who wrote Hamlet?", "Tell me who wrote Hamlet.", "Who wrote Macbeth?") == {0: False}
+
+
+def test_different_values_may_become_equal(spark):
+    item = "On monday the farmer sold 12 apples and 15 pears to people in the market."
+    assert _leaks(spark, item, item.replace("12", "9").replace("15", "9")) == {0: True}
+    assert _leaks(spark, item.replace("15", "12"), item) == {}
