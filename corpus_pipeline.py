@@ -4,6 +4,9 @@ Each stage takes the session, the documents that the stages before it kept, and
 the other tables, and returns documents with the same columns; the last returns the places of
 their pieces in the sequences. :func:`run` writes each result and reads it again, so a lost
 executor never costs more than the stage at work.
+
+Ids of documents may be missing or repeated. So the first stage adds ``row_id``, a number of its
+own for every row, and the later ones decide by it which rows to drop.
 """
 
 from __future__ import annotations
@@ -20,21 +23,33 @@ from tessera.session import run_dir
 from tessera.tables import read_table
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_id``. New numbers are written first, so that every later read sees the same ones."""
+    if "row_id" in docs.columns:
+        return docs
+    path = run_dir(spark, "numbered")
+    docs.withColumn("row_id", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without the documents that are more likely toxic than not."""
-    return remove_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
+    """Without the documents that are more likely toxic than not; the others get their ``row_id``."""
+    kept = remove_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
+    return kept.withColumn("row_id", F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    repeats = similar_documents(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti")
+    """One row of each group of near-duplicates: the one with the smallest ``row_id``."""
+    docs = numbered(spark, docs)
+    repeats = similar_documents(docs, key="row_id").where("row_id <> component_id").select("row_id")
+    return docs.join(repeats, "row_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without the documents that repeat a passage of a benchmark item."""
-    leaks = leaked_items(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    docs = numbered(spark, docs)
+    leaks = leaked_items(docs, read_table(spark, sf_dir, "benchmark"), key="row_id").select("row_id").distinct()
+    return docs.join(leaks, "row_id", "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

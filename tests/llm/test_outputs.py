@@ -99,3 +99,13 @@ def test_pipeline(spark, sf0001):
     kept = packed.select("doc_id").distinct().count()
     assert 0.6 * docs.count() < kept < docs.count()
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
+
+
+def test_stages_drop_rows_and_not_ids(spark, tmp_path):
+    a, b, c, d, leak = (" ".join(f"{name}{chr(97 + i)}" for i in range(20)) for name in ("ant", "bee", "cat", "dog", "elk"))
+    docs = spark.createDataFrame([(1, a), (1, a), (None, b), (None, b), (2, c), (2, a), (3, d), (3, leak), (None, leak + " end")], "doc_id long, text string")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = lambda rows: sorted(r["text"] for r in rows.collect())
+    single = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert [t[:3] for t in texts(single)] == ["ant", "bee", "cat", "dog", "elk"]
+    assert texts(corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))) == sorted([a, a, a, b, b, c, d])
