@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import json
+import math
 import mmap
 import tempfile
 import uuid
@@ -29,8 +30,8 @@ from .words import mix, small_batches, word_hashes
 
 END = mix(np.array([3], np.uint64))[0]  # stands after each text, and before the first word
 DISCOUNT = 0.75
-STEP = 1 / 32  # probabilities are kept as multiples of this, in log10: 255 of them reach 10 ** -8
-BATCH = 32 << 20
+BATCH = 16 << 20  # bytes of text that are counted at once
+SCORED = 4 << 20  # bytes of text that are scored at once
 _ZEROS = np.array([8 - i.bit_count() for i in range(256)], np.uint8)
 _NTH_ZERO = np.array([([b for b in range(8) if not i >> b & 1] + [8] * 8)[:8] for i in range(256)], np.uint8)
 
@@ -130,6 +131,11 @@ class Vocabulary:
     def size(self) -> int:
         return int(self.first[-1])
 
+    @property
+    def step(self) -> float:
+        """Probabilities are kept as one byte: multiples of this, in log10. 255 of them reach the smallest one."""
+        return max(1 / 32, (math.log10(max(1, self.tokens)) + 1) / 255)
+
     def shard(self, hashes: np.ndarray) -> np.ndarray:
         return ((hashes >> np.uint64(32)) * np.uint64(len(self.files)) >> np.uint64(32)).astype(np.int64)
 
@@ -244,7 +250,7 @@ def build_successors(texts: DataFrame, vocabulary: Vocabulary, folder: str) -> l
         different, place = np.unique(next_, return_inverse=True)
         shared = DISCOUNT * np.bincount(context, minlength=words) / seen
         chance = (counts - DISCOUNT) / seen[context] + shared[context] * vocabulary.base(vocabulary.counts(different))[place]
-        code = lambda p: np.clip(np.rint(-np.log10(p) / STEP), 0, 255).astype(np.uint8)
+        code = lambda p: np.clip(np.rint(-np.log10(p) / vocabulary.step), 0, 255).astype(np.uint8)
         file = save_arrays(f"{folder}/successors", {**elias_fano(keys.astype(np.uint64), words * vocabulary.size), "chance": code(chance), "backoff": code(shared)})
         return pa.Table.from_pylist([{"shard": shard, "file": file}])
 
@@ -267,15 +273,15 @@ def score_texts(docs: DataFrame, vocabulary: Vocabulary, successors: list[str],
         for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
             if b > a:
                 level, own = mapped_arrays(successors[i]), context[a:b] - vocabulary.first[i]
-                backoff[a:b] = -STEP * level["backoff"][own]
+                backoff[a:b] = -vocabulary.step * level["backoff"][own]
                 some = np.flatnonzero(next_[a:b] > 0)
                 found = find(level, (own[some] * vocabulary.size + next_[a:b][some] - 1).astype(np.uint64))
-                chance[a + some[found >= 0]] = -STEP * level["chance"][found[found >= 0]]
+                chance[a + some[found >= 0]] = -vocabulary.step * level["chance"][found[found >= 0]]
         logs[known] = np.where(np.isnan(chance), backoff, chance)[place] + np.where(np.isnan(chance)[place], logs[known], 0)
         return logs
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 1, BATCH):
+        for batch in small_batches(batches, 1, SCORED):
             tokens, at = _tokens(batch.column(1))
             numbers, counts = _numbered(vocabulary, tokens)
             total = lambda x: pa.array(np.add.reduceat(x, at[:-1]))
