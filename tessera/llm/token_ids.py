@@ -52,20 +52,23 @@ class IdEncoder:
     Such a tokenizer cuts a text before each space or line feed that a word follows, and
     between a word and the punctuation after it. So each different word is encoded once and
     looked up afterwards. Texts with longer runs of white space, where those cuts don't hold,
-    are encoded whole. Strings of special tokens in a text are ordinary text."""
+    and texts that hold the string of an added token, which has an id of its own, are encoded whole."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.words = _Words(self.tokenizer)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; none for null."""
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        first, *words = (text or "").replace("\n", " \n").split(" ")
+        text = text or ""
+        if any(token in text for token in self.added):
+            return self.words.whole(text)
+        first, *words = text.replace("\n", " \n").split(" ")
         try:
             return self.words.whole(first) + b"".join(map(self.words.__getitem__, words))
         except TypeError:
