@@ -132,7 +132,9 @@ def read_token_files(files: DataFrame, with_ids: bool = True) -> DataFrame:
                        + ([("ids", pa.list_(pa.int64()))] if with_ids else []))
     before = F.sum("tokens").over(Window.orderBy("file_no")) - F.col("tokens")  # one row for each file
     parts = files.withColumn("before", before).select("file", "before", F.explode(F.sequence(F.lit(0), F.col("documents") - 1, F.lit(FRAMES_PER_READ))).alias("first"))
-    return parts.repartition("file", "first").mapInArrow(read, "key long, start long, n_tokens long, ids_crc32 long" + ", ids array<long>" * with_ids)
+    # The rows are tiny but stand for much work, so the number of tasks is named: it would shrink otherwise.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return parts.repartition(tasks, "file", "first").mapInArrow(read, "key long, start long, n_tokens long, ids_crc32 long" + ", ids array<long>" * with_ids)
 
 
 def document_token_files(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
