@@ -25,6 +25,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 LOGIN = re.compile(r"""\b(?:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,64}""", re.I | re.A)
 ENDPOINT = re.compile(r"""\b[a-z][a-z0-9+]{1,9}://[^\s"'<>]{4,}""", re.A)
 MIXED = re.compile(r"[A-Za-z0-9+/_]{20,}={0,2}")
+#: Parts of paths and names: words with capitals only in front, then a number.
+PLAIN, SIGNS = re.compile(r"(?:[A-Z]?[a-z]{2,}|[A-Z]+)*[A-Za-z]?[0-9]*"), re.compile(r"[+/_=]")
 
 KINDS = ("assign", "access", "hex", "key", "login", "endpoint")
 BASE = KINDS[:3]
@@ -36,8 +38,9 @@ SPAN = "array<struct<kind:string,start:int,end:int>>"
 
 
 def _looks_random(word: str) -> bool:
+    """Whether a string has letters of both cases and digits, and is more than a path of plain words."""
     return (any("0" <= c <= "9" for c in word) and any("a" <= c <= "z" for c in word) and any("A" <= c <= "Z" for c in word)
-            and len(set(word)) >= 12)
+            and len(set(word)) >= 12 and not all(PLAIN.fullmatch(part) for part in SIGNS.split(word)))
 
 
 def find_spans(text: str, scope: int = SCOPE) -> list[tuple[str, int, int]]:
@@ -56,13 +59,13 @@ def find_spans(text: str, scope: int = SCOPE) -> list[tuple[str, int, int]]:
         found["key"] = [m.span() for m in MIXED.finditer(text) if _looks_random(m[0]) and not m[0].startswith("AKIA")]
     spans = [(kind, *span) for kind in BASE for span in found[kind]]
     for kind, others in COMPLEMENTS.items():
-        starts = {o: [s for s, _ in found[o]] for o in others}
+        starts, ends = ({o: [span[side] for span in found[o]] for o in others} for side in (0, 1))
         for start, end in found[kind]:
-            # Spans of one kind do not overlap, so the nearest earlier one ends last.
+            # A complement lies beside the candidate. Spans of one kind do not overlap, so both lists rise.
             for other in others:
-                i = bisect_right(starts[other], start) - 1
-                j = bisect_left(starts[other], start + 1)
-                if (i >= 0 and start - found[other][i][1] <= scope) or (j < len(starts[other]) and starts[other][j] - end <= scope):
+                i = bisect_right(ends[other], start) - 1
+                j = bisect_left(starts[other], end)
+                if (i >= 0 and start - ends[other][i] <= scope) or (j < len(starts[other]) and starts[other][j] - end <= scope):
                     spans.append((kind, start, end))
                     break
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
