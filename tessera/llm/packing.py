@@ -167,9 +167,10 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
                        (F.col("_at") + nth % F.col("_each") * numbered["length"]).alias("offset"))
 
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048, end_id: int = 0) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences."""
-    return pack_pieces(cut_documents(docs, tokenizer or default_tokenizer(), capacity, end_id), capacity)
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048, end_id: int = 0, key: str = "doc_id") -> DataFrame:
+    """Where each piece of each document lies in the packed sequences. Null keys and repeated rows stay;
+    pieces of rows with one key can only be told apart by a key that differs."""
+    return pack_pieces(cut_documents(docs, tokenizer or default_tokenizer(), capacity, end_id, key), capacity)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -42,6 +42,10 @@ def test_weak_secrets_need_a_complement(spark):
     assert [k for k, _, _ in find_spans(text)] == ["login", "key"]
     assert [k for k, _, _ in find_spans("login: bob1" + " and so on" * 40 + f" {WEAK}")] == []
     assert find_spans("secret=token:abcdefgh") == []  # the first match takes both names, and its value is short
+    # A part is no complement of itself, and a path is no secret.
+    assert find_spans("https://cdn.site.com/v/aB3dE5gH7jK9mN1pQ3rS5") == []
+    assert find_spans("see https://a.example.com and /home/Work2024/ProjectAlphaBeta/v3") == []
+    assert [k for k, _, _ in find_spans("https://cdn.site.com/v/aB3dE5gH7jK9mN1pQ3rS5 with Kj8/dF3kL0pQwE7rTyU1i")] == ["endpoint", "key"]
     docs = spark.createDataFrame([(1, f"é {text}", 7), (2, None, 7), (3, "", 7), (None, "PASSWORD='abc123/x' end", 7)], "doc_id long, text string, spans int")
     spans = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in secret_spans(docs).collect()}
     assert spans == {1: [("login", 2, 13), ("key", 19, 40)], 2: [], 3: [], None: [("assign", 0, 18)]}
@@ -99,7 +103,14 @@ def test_short_items_are_found_whole(spark):
     item = "What is the capital city of the state of New South Wales?"
     assert _leaks(spark, item, f'They ask: "{item}" Then they wait.', item.lower(), item.replace("New South Wales", "Old West Kent"),
                   item.replace("capital", "largest"), "What is the capital city of the state?") == {0: False, 1: False, 2: True}
-    assert _leaks(spark, "Who wrote Hamlet?", "Tell me who wrote Hamlet.", "Who wrote Macbeth?") == {0: False}
+    assert _leaks(spark, "Who wrote Hamlet?", "Tell me: who wrote Hamlet? Nobody knows.", "Who wrote Macbeth?", "Tell me who wrote Hamlet.") == {0: False}
+
+
+def test_a_short_item_must_stand_by_itself(spark):
+    """An item of one common word is no leak wherever the word occurs, also beside windows of its length."""
+    texts = ["So the end.", "Well.\n\nThe\nend", "the", " \n the\n!! and", "The (whole) story of the house", ""]
+    assert _leaks(spark, "the", *texts) == {1: False, 2: False, 3: False}
+    assert _leaks(spark, "one two three four five six seven", "one two three four five six seven eight", "one two three four five six seven") == {1: False}
 
 
 def test_different_values_may_become_equal(spark):

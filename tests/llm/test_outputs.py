@@ -5,11 +5,13 @@ import math
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tessera.llm.ngrams import build_successors, build_vocabulary, score_texts
+from tessera.llm.ngrams import Vocabulary, build_successors, build_vocabulary, score_texts
 from tessera.llm.packing import pack_documents, pack_pieces, plan_sequences
 from tessera.llm.shards import shard_rows
 from tessera.llm.token_files import TokenFile, read_token_files, write_frames, write_token_files
@@ -20,9 +22,11 @@ ODD = [None, "", " ", "a  b", "a \n b", "x\n\ny ", "don't <|endoftext|> stop", "
 
 
 def test_word_cache_changes_no_id():
-    encoder = IdEncoder(default_tokenizer())
-    for text in ODD:
-        assert encoder.encode(text) == encoder.words.whole(text or "")
+    """Ids equal those of a tokenizer that was loaded apart."""
+    encoder, plain = IdEncoder(default_tokenizer()), Tokenizer.from_file(default_tokenizer())
+    for text in [*ODD, "<|endoftext|>", "a<|endoftext|>b c"]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
+    assert encoder.encode("<|endoftext|>") == (50256).to_bytes(4, "little")
 
 
 def test_token_files_round_trip(spark):
@@ -93,6 +97,12 @@ def test_language_model(spark):
         assert abs(r["score"] - model) <= len(own) / 64 + 1e-9
 
 
+def test_probabilities_of_rare_words_fit_one_byte():
+    """After a word seen a billion times, a word seen once with it needs less than 10 ** -8."""
+    for tokens in (1, 10**9, 10**13):
+        assert 10 ** (-255 * Vocabulary([], [], tokens).step) <= 0.25 / tokens
+
+
 def test_pipeline(spark, sf0001):
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
     packed = corpus_pipeline.run(spark, sf0001)
