@@ -58,8 +58,10 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return pack_documents(docs)
+    """Where each piece of each document lies in sequences of 2,048 tokens, by ``row_id`` and ``doc_id``."""
+    named = numbered(spark, docs).select(F.struct("row_id", "doc_id").alias("row"), "text")
+    placed = pack_documents(named, key="row")
+    return placed.select("row.*", *[c for c in placed.columns if c != "row"])
 
 
 STAGES = [
