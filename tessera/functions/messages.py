@@ -23,7 +23,6 @@ IDENTITY = ["topic", "partition", "offset"]
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 ORDER_SCHEMA = "id string, price long"
-ORDER_ID_AS_NUMBER = "id long"
 CLICK_SCHEMA = "uid string, event_time string, os_type string, click_count double"
 
 DIGITS = r"^[0-9]+\z"
@@ -42,6 +41,13 @@ def whole_object(value: Column, fields: str) -> Column:
     return F.get(F.get(F.filter(F.array(both), lambda b: (F.size(b) == 2) & F.get(b, F.lit(1))["_end"]), F.lit(0)), F.lit(0))
 
 
+def parsed_once(feed: DataFrame, columns: list[str], message: Column) -> DataFrame:
+    """``columns``, ``value`` and the parsed ``message`` as ``_m``. It is the row of a generator, which the
+    planner never copies into the expressions that use it, so each text is parsed once."""
+    value = [] if "value" in columns else ["value"]
+    return feed.select(*columns, *value, F.inline(F.array(F.struct(message.alias("_m")))))
+
+
 def trimmed(c: Column) -> Column:
     """Without white space of any kind at both ends."""
     return F.regexp_replace(c, r"^\s+|\s+\z", "")
@@ -59,14 +65,10 @@ def parse_orders(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     ``bad_id``, ``bad_price``. ``keep`` chooses the feed columns carried along
     (default: all six)."""
     cols = keep if keep is not None else feed.columns
-    m = order_fields(F.col("value"))
-    parsed = feed.select(*cols, *([] if "value" in cols else ["value"]), m.alias("_m"))
+    parsed = parsed_once(feed, cols, order_fields(F.col("value")))
     id_s = F.col("_m.id")
-    # A leading minus sign is only valid for a JSON integer, not for a quoted string;
-    # the (rare) negative candidates get a second, numeric parse to tell them apart.
-    negative_int = F.from_json(F.col("value"), ORDER_ID_AS_NUMBER, JSON_OPTIONS).getField("id")
-    id_ok = (F.when(id_s.startswith("-"), negative_int.isNotNull())
-             .otherwise(id_s.rlike(DIGITS)))
+    # A leading minus sign is only valid for a JSON integer, not for a quoted string.
+    id_ok = F.when(id_s.rlike(r"^-[0-9]+\z"), ~_is_string(id_s, F.col("value"), "id")).otherwise(id_s.rlike(DIGITS))
     id_ok = F.coalesce(id_ok, F.lit(False))
     price = F.col("_m.price")
     is_object = F.col("_m").isNotNull() & F.json_object_keys(F.col("value")).isNotNull()
@@ -74,7 +76,7 @@ def parse_orders(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
               .when(~F.coalesce(is_object, F.lit(False)), F.lit("not_json_object"))
               .when(~id_ok, F.lit("bad_id"))
               .otherwise(F.lit("bad_price")))
-    product_id = F.when(id_s.startswith("-"), negative_int.cast("string")).otherwise(_strip_leading_zeros(id_s))
+    product_id = F.when(id_s == "-0", "0").otherwise(_strip_leading_zeros(id_s))
     out = parsed.select(*cols, F.when(reason.isNull(), product_id).alias("product_id"),
                         F.when(reason.isNull(), price).alias("price"), reason.alias("reason"))
     return out
@@ -111,8 +113,7 @@ def parse_clicks(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     lower-cased), ``event_ms`` (epoch ms when event_time is a digit string) and
     ``reason`` (null when valid) to click feed rows."""
     cols = keep if keep is not None else feed.columns
-    m = click_fields(F.col("value"))
-    parsed = feed.select(*cols, *([] if "value" in cols else ["value"]), m.alias("_m"))
+    parsed = parsed_once(feed, cols, click_fields(F.col("value")))
     uid = F.col("_m.uid")
     uid_ok = _is_string(uid, F.col("value"), "uid")
     cc = F.col("_m.click_count")
@@ -128,7 +129,7 @@ def parse_clicks(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
         F.lower(trimmed(uid)).alias("uid"),
         F.when(cc_ok, cc.try_cast("long")).alias("clicks"),
         F.lower(trimmed(F.col("_m.os_type"))).alias("os_type"),
-        F.when(et.rlike(DIGITS), et.try_cast("long")).alias("event_ms"),
+        F.when(et.rlike(DIGITS) & _is_string(et, F.col("value"), "event_time"), et.try_cast("long")).alias("event_ms"),
         reason.alias("reason"),
     )
 

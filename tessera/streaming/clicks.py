@@ -6,52 +6,38 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.distributions import t_p_value
-from ..functions.messages import IDENTITY, parse_clicks, parse_orders, valid_clicks
-from ..plans.clicks import hourly_os_clicks
+from ..functions.messages import IDENTITY, parse_clicks, parse_orders
+from ..operators.intervals import merge_intervals
 from ..session import run_dir
 from ..sources import kv
-from ..tables import read_table
+from ..sources.folded import FoldedTable, KeyValueTable
 from . import common
-
-
-def valid_click_stream(feed: DataFrame, delay: str | None = None) -> DataFrame:
-    """Valid click records of a feed stream, each (topic, partition, offset) once.
-
-    One partition may lag behind another by any time, and its records count. Only a query that
-    has to close windows or runs sets ``delay``: it then drops records that are later."""
-    p = parse_clicks(feed, keep=IDENTITY + ["ts"]).where(F.col("reason").isNull()).drop("reason")
-    if delay is None:
-        return p.dropDuplicates(IDENTITY)
-    return p.withWatermark("ts", delay).dropDuplicates(IDENTITY + ["ts"])
+from .exactly_once import FinishedOnce, SeenRecords, latest_event, of_records
 
 
 # --- per-user totals ----------------------------------------------------------------------
 
 def run_user_click_totals(feed: DataFrame, work: str) -> DataFrame:
-    """Sum of click_count and number of valid events per user (uid trimmed and
-    lower-cased) in checkpointed state, written as absolute values to a key-value
-    table. Invalid messages are quarantined with their reason by a second query on the
-    same source."""
+    """Sum of click_count and number of valid events per user (uid trimmed and lower-cased), kept as
+    absolute values in a key-value table. Invalid messages are quarantined with their reason."""
     spark = feed.sparkSession
-    store = os.path.join(work, "kv_user_clicks")
-    quarantine = os.path.join(work, "quarantine")
-    bad = parse_clicks(feed, keep=IDENTITY + ["ts", "value"]).where(F.col("reason").isNotNull()) \
-        .select(*IDENTITY, "ts", "value", "reason")
-    common.run(bad, os.path.join(work, "checkpoint_quarantine"), "append",
-               lambda b, i: kv.append_batch(b, quarantine, i))
-    totals = (valid_click_stream(feed).groupBy("uid")
-              .agg(F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("events")))
-    common.run(totals, os.path.join(work, "checkpoint"), "update", lambda b, i: kv.write_batch(b, store, i))
-    if not kv.has_data(spark, store):
-        return spark.createDataFrame([], "uid string, clicks bigint, events bigint")
-    return kv.read_latest(spark, store, ["uid"]).select("uid", F.col("clicks").cast("long"),
-                                                        F.col("events").cast("long"))
+    totals = KeyValueTable(spark, os.path.join(work, "user_clicks"), "uid string", "clicks bigint, events bigint")
+    seen, quarantine = SeenRecords(spark, os.path.join(work, "seen")), os.path.join(work, "quarantine")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with seen.fresh(batch, batch_id) as records:
+            bad = records.where("reason IS NOT NULL").select(*IDENTITY, "ts", "value", "reason")
+            kv.append_batch(bad, quarantine, batch_id)
+            totals.add(records.where("reason IS NULL").groupBy("uid").agg(F.sum("clicks").alias("clicks"), F.count("*").alias("events")), batch_id)
+
+    parsed = parse_clicks(feed, keep=IDENTITY + ["ts", "value"])
+    parsed = parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))  # only the quarantine needs it
+    common.run(parsed, os.path.join(work, "checkpoint"), "append", write)
+    return totals.read()
 
 
 def user_click_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,110 +47,52 @@ def user_click_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- hourly clicks by operating system -----------------------------------------------------
 
-def run_clicks_per_os_hour(feed: DataFrame, work: str, batch_feed: DataFrame, delay: str = "12 hours") -> DataFrame:
-    """Clicks and distinct users per (event hour, os) with an event-time watermark of
-    ``delay``; finished hours are appended to a table. Distinct users are exact: a first
-    aggregation per (hour, os, uid) feeds a second per (hour, os), both closed by the
-    watermark. Hours still open when a bounded input ends are finished from the batch
-    input."""
-    spark = feed.sparkSession
-    table = os.path.join(work, "clicks_per_os_hour")
-    p = (parse_clicks(feed, keep=IDENTITY + ["ts"]).where(F.col("reason").isNull() & F.col("event_ms").isNotNull())
-         .withColumn("et", F.timestamp_millis("event_ms")))
-    per_user = (p.withWatermark("et", delay).dropDuplicates(IDENTITY + ["et"])
-                .groupBy(F.window("et", "1 hour").alias("w"), "os_type", "uid").agg(F.sum("clicks").alias("clicks")))
-    per_os = (per_user.groupBy("w", "os_type").agg(F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("users"))
-              .select(F.col("w.start").alias("hour_start"), "os_type", "clicks", "users"))
-    q = common.run(per_os, os.path.join(work, "checkpoint"), "append", lambda b, i: kv.append_batch(b, table, i))
-    schema = "hour_start timestamp, os_type string, clicks bigint, users bigint"
-    appended = kv.read_all(spark, table).drop("batch_id") if kv.has_data(spark, table) else spark.createDataFrame([], schema)
-    wm = common.final_watermark(q)
-    if wm is None:
-        return appended
-    start = wm - dt.timedelta(hours=1)
-    tail = hourly_os_clicks(valid_clicks(batch_feed, extra=["ts"])).where(F.col("hour_start") >= F.lit(start))
-    keys = ["hour_start", "os_type"]
-    # os_type may be null, so match keys null-safely
-    cond = [tail[k].eqNullSafe(appended[k]) for k in keys]
-    return appended.unionByName(tail.join(appended.select(*keys), cond, "left_anti"))
+def user_hours(rows: DataFrame) -> DataFrame:
+    """Add up the clicks of a user in one hour and operating system."""
+    return rows.groupBy("hour_start", "os_type", "uid").agg(F.sum("clicks").alias("clicks"))
+
+
+def run_clicks_per_os_hour(feed: DataFrame, work: str, delay: dt.timedelta = dt.timedelta(hours=12)) -> DataFrame:
+    """Clicks and distinct users per (event hour, os). Finished hours are appended once, when the
+    watermark has passed them; later records correct them. Users are kept one by one, so that a
+    late click of a known user doesn't count the user again."""
+    complete = F.unix_micros("hour_start") + 3_600_000_000
+    hours = FinishedOnce(feed.sparkSession, os.path.join(work, "hours"), "hour_start timestamp, os_type string, uid string, clicks bigint", user_hours, complete, delay)
+
+    def add(records: DataFrame, batch_id: int) -> None:
+        timed = records.where("event_ms IS NOT NULL").withColumn("at", F.timestamp_millis("event_ms"))
+        hours.add(user_hours(timed.withColumn("hour_start", F.date_trunc("hour", "at"))), latest_event(timed, "at"), batch_id)
+
+    common.run(parse_clicks(feed, keep=IDENTITY), os.path.join(work, "checkpoint"), "append", of_records(work, feed, add))
+    return hours.read().groupBy("hour_start", "os_type").agg(F.sum("clicks").alias("clicks"), F.count("*").alias("users"))
 
 
 def clicks_per_os_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = common.table_stream(spark, data_dir, "click_feed")
-    return run_clicks_per_os_hour(feed, run_dir(spark, "clicks_per_os_hour"), read_table(spark, data_dir, "click_feed", spread=True))
+    return run_clicks_per_os_hour(feed, run_dir(spark, "clicks_per_os_hour"))
 
 
 # --- idle-timeout runs per user ------------------------------------------------------------
 
-RUN_OUTPUT = "uid string, run_start bigint, run_end bigint, events bigint, clicks bigint, state string"
-RUN_STATE = "starts array<bigint>, ends array<bigint>, events array<bigint>, clicks array<bigint>"
-
-
-def make_run_tracker(gap_us: int):
-    """Per-user state function: merges events into runs (a gap of more than ``gap_us``
-    starts a new run), emits runs the watermark has closed and reports the open ones.
-    State holds only run summaries, so a very active user costs a few numbers."""
-
-    def track(key, pdfs, state):
-        uid = key[0]
-        runs = []
-        if state.exists:
-            s, e, n, c = state.get
-            runs = [[a, b, x, y] for a, b, x, y in zip(s, e, n, c)]
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        if not state.hasTimedOut:
-            for pdf in pdfs:
-                for t, k in sorted(zip(pdf["ts_us"].tolist(), pdf["clicks"].tolist())):
-                    near = [r for r in runs if r[0] - gap_us <= t <= r[1] + gap_us]
-                    merged = [min([t] + [r[0] for r in near]), max([t] + [r[1] for r in near]),
-                              1 + sum(r[2] for r in near), k + sum(r[3] for r in near)]
-                    runs = sorted([r for r in runs if r not in near] + [merged])
-        closed = [r for r in runs if state.hasTimedOut or r[1] + gap_us < wm_us]
-        still = [r for r in runs if r not in closed]
-        rows = [(uid, *r, "closed") for r in closed] + [(uid, *r, "open") for r in still]
-        if not still:
-            rows.append((uid, None, None, None, None, "none"))
-            state.remove()
-        else:
-            state.update(tuple([int(r[i]) for r in still] for i in range(4)))
-            state.setTimeoutTimestamp(int(max(r[1] for r in still)) // 1000 + gap_us // 1000 + 1)
-        out = pd.DataFrame(rows, columns=["uid", "run_start", "run_end", "events", "clicks", "state"])
-        for col in ("run_start", "run_end", "events", "clicks"):
-            out[col] = out[col].astype("Int64")
-        yield out
-
-    return track
-
-
-def run_idle_runs(feed: DataFrame, work: str, gap_minutes: int = 30) -> DataFrame:
-    """Runs of each user's clicks (by record time) separated by more than ``gap_minutes``
-    of silence. A run is emitted when its user's event-time timeout fires (the watermark
-    passed the run's end plus the gap); runs still open are kept per user in a snapshot
-    replaced at every batch, so the final table also holds the runs open at the end."""
-    spark = feed.sparkSession
-    closed_table = os.path.join(work, "closed_runs")
-    open_store = os.path.join(work, "open_runs")
-    events = valid_click_stream(feed, "24 hours").select("uid", "ts", F.unix_micros("ts").alias("ts_us"), "clicks")
-    runs = events.groupBy("uid").applyInPandasWithState(
-        make_run_tracker(gap_minutes * 60 * 1_000_000), RUN_OUTPUT, RUN_STATE, "update",
-        GroupStateTimeout.EventTimeTimeout)
+def run_idle_runs(feed: DataFrame, work: str, gap: dt.timedelta = dt.timedelta(minutes=30), delay: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """Runs of each user's clicks (by record time) separated by more than ``gap`` of silence.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        kv.append_batch(batch.where(F.col("state") == "closed"), closed_table, batch_id)
-        kv.write_batch(batch.where(F.col("state") != "closed"), open_store, batch_id)
-        batch.unpersist()
-
-    common.run(runs, os.path.join(work, "checkpoint"), "update", write)
-    out = spark.createDataFrame([], RUN_OUTPUT)
-    if kv.has_data(spark, closed_table):
-        out = out.unionByName(kv.read_all(spark, closed_table).drop("batch_id"))
-    if kv.has_data(spark, open_store):
-        snap = kv.read_all(spark, open_store)
-        last = snap.groupBy("uid").agg(F.max("batch_id").alias("batch_id"))
-        out = out.unionByName(snap.join(last, ["uid", "batch_id"]).where(F.col("state") == "open").drop("batch_id"))
-    return out.select("uid", F.timestamp_micros("run_start").alias("run_start"),
-                      F.timestamp_micros("run_end").alias("run_end"), "events", "clicks")
+    The state of a user is a few summaries of runs, which merge in any order. Each batch makes them
+    per user and hour, so that the clicks of one busy user are spread over many tasks, and then
+    joins the runs that go on across hours. A run is appended once, when the watermark has passed
+    its end and the gap; later records still extend or join runs."""
+    quiet = gap // dt.timedelta(microseconds=1)
+    sums = ("events", "clicks")
+    runs = FinishedOnce(feed.sparkSession, os.path.join(work, "runs"), "uid string, first bigint, last bigint, events bigint, clicks bigint",
+                        lambda rows: merge_intervals(rows, ["uid"], quiet, sums), F.col("last") + quiet, delay)
+
+    def add(records: DataFrame, batch_id: int) -> None:
+        at = F.unix_micros("ts")
+        single = records.select("uid", F.date_trunc("hour", "ts").alias("hour"), at.alias("first"), at.alias("last"), F.lit(1).cast("long").alias("events"), "clicks")
+        runs.add(merge_intervals(single, ["uid", "hour"], quiet, sums), latest_event(records, "ts"), batch_id)
+
+    common.run(parse_clicks(feed, keep=IDENTITY + ["ts"]), os.path.join(work, "checkpoint"), "append", of_records(work, feed, add))
+    return runs.read().select("uid", F.timestamp_micros("first").alias("run_start"), F.timestamp_micros("last").alias("run_end"), "events", "clicks")
 
 
 def stream_keyed_state_idle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,20 +117,27 @@ def welch_test(groups: DataFrame) -> DataFrame:
     return out.withColumn("p_value", t_p_value(F.col("t"), F.col("df")))
 
 
+def merge_moments(rows: DataFrame) -> DataFrame:
+    """``n``, ``mean`` and ``spread`` (the sum of squared distances from the mean) of each group from those of its parts."""
+    part = Window.partitionBy("grp")
+    apart = F.col("mean") - F.sum(F.col("n") * F.col("mean")).over(part) / F.sum("n").over(part)
+    return (rows.withColumn("_spread", F.col("spread") + F.col("n") * apart * apart)
+            .groupBy("grp").agg((F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("mean"), F.sum("_spread").alias("spread"), F.sum("n").alias("n")))
+
+
 def run_ab_test(feed: DataFrame, work: str, group_a: str = "android", group_b: str = "ios") -> DataFrame:
-    """Running count, mean and sample variance of click_count for two groups of users
-    (by operating system), kept in streaming state; the Welch t-test is computed from
-    the stored group statistics."""
-    spark = feed.sparkSession
-    store = os.path.join(work, "kv_groups")
-    v = valid_click_stream(feed)
+    """Running count, mean and sample variance of click_count for two groups of users (by operating
+    system). Each batch adds one row of moments for each group; the Welch t-test is computed from
+    the merged ones."""
+    moments = FoldedTable(feed.sparkSession, os.path.join(work, "groups"), "grp string, n bigint, mean double, spread double", merge_moments)
     grp = F.when(F.col("os_type") == group_a, "a").when(F.col("os_type") == group_b, "b")
-    stats = (v.select(grp.alias("grp"), "clicks").where(F.col("grp").isNotNull()).groupBy("grp")
-             .agg(F.count(F.lit(1)).alias("n"), F.avg("clicks").alias("mean"), F.var_samp("clicks").alias("var")))
-    common.run(stats, os.path.join(work, "checkpoint"), "complete", lambda b, i: kv.write_batch(b, store, i))
-    groups = (kv.read_latest(spark, store, ["grp"]) if kv.has_data(spark, store)
-              else spark.createDataFrame([], "grp string, n bigint, mean double, var double"))
-    return welch_test(groups)
+
+    def add(records: DataFrame, batch_id: int) -> None:
+        moments.write(records.select(grp.alias("grp"), "clicks").where("grp IS NOT NULL").groupBy("grp")
+                      .agg(F.count("*").alias("n"), F.avg("clicks").alias("mean"), (F.var_pop("clicks") * F.count("*")).alias("spread")), batch_id)
+
+    common.run(parse_clicks(feed, keep=IDENTITY), os.path.join(work, "checkpoint"), "append", of_records(work, feed, add))
+    return welch_test(moments.read().select("grp", "n", "mean", F.when(F.col("n") > 1, F.col("spread") / (F.col("n") - 1)).alias("var")))
 
 
 def stream_ab_test_os(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,28 +148,20 @@ def stream_ab_test_os(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- combined hourly activity ------------------------------------------------------------------
 
 def run_combined_activity(orders_feed: DataFrame, clicks_feed: DataFrame, work: str) -> DataFrame:
-    """Both feeds in one query: each parsed with its own rule, tagged, unioned,
-    de-duplicated on the record identity (the topic tells the feeds apart) and summed per
-    UTC hour of record time. Update mode into a key-value table keyed by hour."""
-    spark = orders_feed.sparkSession
-    store = os.path.join(work, "kv_hourly_activity")
-    o = (parse_orders(orders_feed, keep=IDENTITY + ["ts"]).where(F.col("reason").isNull())
-         .select(*IDENTITY, "ts", F.lit(1).alias("o"), F.col("price").alias("p"), F.lit(0).alias("e"),
-                 F.lit(0).cast("long").alias("c")))
-    c = (parse_clicks(clicks_feed, keep=IDENTITY + ["ts"]).where(F.col("reason").isNull())
-         .select(*IDENTITY, "ts", F.lit(0).alias("o"), F.lit(0).cast("long").alias("p"), F.lit(1).alias("e"),
-                 F.col("clicks").alias("c")))
-    both = o.unionByName(c).dropDuplicates(IDENTITY)
-    hourly = (both.groupBy(F.window("ts", "1 hour").alias("w"))
-              .agg(F.sum("o").alias("orders"), F.sum("p").alias("sales"), F.sum("e").alias("click_events"),
-                   F.sum("c").alias("clicks"))
-              .select(F.col("w.start").alias("hour_start"), "orders", "sales", "click_events", "clicks"))
-    common.run(hourly, os.path.join(work, "checkpoint"), "update", lambda b, i: kv.write_batch(b, store, i))
-    if not kv.has_data(spark, store):
-        return spark.createDataFrame([], "hour_start timestamp, orders bigint, sales bigint, click_events bigint, "
-                                         "clicks bigint")
-    return kv.read_latest(spark, store, ["hour_start"]).select(
-        "hour_start", *[F.col(x).cast("long").alias(x) for x in ("orders", "sales", "click_events", "clicks")])
+    """Both feeds in one query: each parsed with its own rule and unioned, each record counted once (the
+    topic tells the feeds apart) and summed per UTC hour of record time in a key-value table."""
+    names = ["orders", "sales", "click_events", "clicks"]
+    hours = KeyValueTable(orders_feed.sparkSession, os.path.join(work, "hourly_activity"), "hour_start timestamp", ", ".join(f"{c} bigint" for c in names))
+    row = lambda *values: [F.lit(v).cast("long").alias(c) if isinstance(v, int) else F.col(v).alias(c) for v, c in zip(values, names, strict=True)]
+    keep = IDENTITY + ["ts"]
+    both = (parse_orders(orders_feed, keep=keep).select(*keep, "reason", *row(1, "price", 0, 0))
+            .unionByName(parse_clicks(clicks_feed, keep=keep).select(*keep, "reason", *row(0, 0, 1, "clicks"))))
+
+    def add(records: DataFrame, batch_id: int) -> None:
+        hours.add(records.groupBy(F.date_trunc("hour", "ts").alias("hour_start")).agg(*[F.sum(c).alias(c) for c in names]), batch_id)
+
+    common.run(both, os.path.join(work, "checkpoint"), "append", of_records(work, orders_feed, add))
+    return hours.read()
 
 
 def stream_combine_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

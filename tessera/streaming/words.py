@@ -12,24 +12,13 @@ from ..functions.text import split_on
 from ..functions.text import words as white_space_words
 from ..session import run_dir
 from ..sources import kv
+from ..sources.folded import KeyValueTable
 from ..tables import read_table
 from . import common
 
 
-def merge_increments(increments: DataFrame, store: str, keys: list[str], value: str, batch_id: int) -> None:
-    """Add one batch's per-key increments to the running values of a key-value table.
-
-    The previous values are read as of the batches *before* ``batch_id``, so a replayed
-    batch computes the same absolute values and overwrites its own folder."""
-    spark = increments.sparkSession
-    new = increments
-    if kv.has_data(spark, store):
-        prev_all = kv.read_all(spark, store).where(F.col("batch_id") < batch_id)
-        prev = (prev_all.join(increments.select(*keys), keys, "left_semi")
-                .groupBy(*keys).agg(F.max_by(value, "batch_id").alias("_prev")))
-        new = (increments.join(prev, keys, "left")
-               .select(*keys, (F.col(value) + F.coalesce("_prev", F.lit(0))).alias(value)))
-    kv.write_batch(new, store, batch_id)
+def word_totals(spark: SparkSession, work: str) -> KeyValueTable:
+    return KeyValueTable(spark, os.path.join(work, "word_counts"), "word string", "count bigint")
 
 
 def run_folder_word_count(lines: DataFrame, work: str) -> DataFrame:
@@ -38,29 +27,59 @@ def run_folder_word_count(lines: DataFrame, work: str) -> DataFrame:
     key-value table. The file source's checkpoint makes each file read once, also
     across restarts."""
     spark = lines.sparkSession
-    store = os.path.join(work, "kv_word_counts")
+    totals = word_totals(spark, work)
     per_batch = os.path.join(work, "batch_counts")
     words = lines.select(F.explode(split_on(F.col("value"), " ")).alias("word"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("word").agg(F.count(F.lit(1)).alias("count")).persist()
         kv.append_batch(counts.orderBy(F.col("count").desc(), "word"), per_batch, batch_id)
-        merge_increments(counts, store, ["word"], "count", batch_id)
+        totals.add(counts, batch_id)
         counts.unpersist()
 
     common.run(words, os.path.join(work, "checkpoint"), "append", write)
-    if not kv.has_data(spark, store):
-        return spark.createDataFrame([], "word string, count bigint")
-    return kv.read_latest(spark, store, ["word"]).select("word", F.col("count").cast("long"))
+    return totals.read()
 
 
 def watch_text_folder(spark: SparkSession, folder: str, files_per_trigger: int = 2) -> DataFrame:
     return (spark.readStream.option("maxFilesPerTrigger", files_per_trigger).text(folder))
 
 
+def run_word_store(lines: DataFrame, work: str, deliveries: int = 1) -> DataFrame:
+    """Running word counts of a stream of lines in a store that keeps one text value for each word.
+
+    Every batch writes absolute values, made from the state before it. So a batch may be delivered
+    any number of times, as after a crash between write and commit, and changes nothing."""
+    store = KeyValueTable(lines.sparkSession, os.path.join(work, "store"), "word string", "value string")
+    totals = word_totals(lines.sparkSession, work)
+    words = lines.select(F.explode(split_on(F.col("line"), " ")).alias("word"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        for _ in range(deliveries):
+            counts = batch.groupBy("word").agg(F.count("*").alias("count"))
+            totals.add(counts, batch_id)
+            store.put(totals.of_batch(batch_id).select("word", F.col("count").cast("string").alias("value")), batch_id)
+
+    common.run(words, os.path.join(work, "checkpoint"), "append", write)
+    return store.read()
+
+
+def kv_sink_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each word occurs in the text files, as text values in a key-value store. Every batch is
+    delivered twice."""
+    lines = common.table_stream(spark, data_dir, "text_lines")
+    return run_word_store(lines, run_dir(spark, "kv_sink_word_counts"), deliveries=2)
+
+
 BLOCKLIST = ["lorv", "ka", "ren"]
 
 
+KV_SINK_WORD_COUNTS_SQL = """
+SELECT word, CAST(count(*) AS VARCHAR) AS value FROM (SELECT unnest(string_split(line, ' ')) AS word FROM text_lines)
+WHERE word <> '' GROUP BY word
+"""
+
+
 def run_blocklist_word_count(lines: DataFrame, work: str, blocklist: list[str] = BLOCKLIST) -> DataFrame:
     """Running word counts that leave out listed words (exact, case-sensitive).
 
@@ -137,20 +156,16 @@ def word_scores(docs: DataFrame) -> DataFrame:
 def run_static_join_top_words(lines: DataFrame, scores: DataFrame, work: str, k: int = 5) -> DataFrame:
     """Running counts of lower-cased words from a stream of lines, joined to a static
     score table; the ``k`` words with the largest score x count."""
-    spark = lines.sparkSession
-    store = os.path.join(work, "kv_word_counts")
+    totals = word_totals(lines.sparkSession, work)
     scores = scores.checkpoint(eager=True)
     toks = lines.select(F.explode(white_space_words(F.col("line"), unicode_space=False)).alias("word"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-        merge_increments(counts, store, ["word"], "count", batch_id)
+        totals.add(counts, batch_id)
 
     common.run(toks, os.path.join(work, "checkpoint"), "append", write)
-    if not kv.has_data(spark, store):
-        return spark.createDataFrame([], "word string, count bigint, score double, weight double")
-    counts = kv.read_latest(spark, store, ["word"])
-    joined = counts.join(scores, "word").withColumn("weight", F.col("score") * F.col("count"))
+    joined = totals.read().join(scores, "word").withColumn("weight", F.col("score") * F.col("count"))
     return joined.orderBy(F.col("weight").desc(), "word").limit(k).select(
         "word", F.col("count").cast("long"), "score", "weight")
 
