@@ -24,6 +24,7 @@ TERMS = 512
 TIERS = 3  # strong, middling and weak terms of each prefix length form a voter each
 LABELLED = 20_000  # most labelled texts to learn from
 LEAST_TEXTS = 4  # a term that fewer toxic texts use is no evidence
+BATCH = 2 << 20  # bytes of text that are searched at once
 
 
 def _hits(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
@@ -40,7 +41,7 @@ def _hits(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``term, kind, toxic, clean``: how many texts of each label use a term."""
-    for batch in small_batches(batches, 0):
+    for batch in small_batches(batches, 0, BATCH):
         hashes, at = prefix_hashes(batch.column(0), PREFIXES)
         text = np.repeat(np.arange(batch.num_rows), np.diff(at))
         toxic = np.asarray(batch.column(1)) == 1
@@ -116,12 +117,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     member = voter[:, None] == voters
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 0):
+        for batch in small_batches(batches, 0, BATCH):
             pattern, count = np.unique((_hits(batch.column(0), terms) @ member) @ (1 << voters), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pattern), pa.array(count)], ["votes", "texts"])
 
     def use(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 0):
+        for batch in small_batches(batches, 0, BATCH):
             hits = np.packbits(_hits(batch.column(0), terms), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array([h.tobytes() for h in hits], pa.binary()), batch.column(1)], ["uses", "toxic"])
 
@@ -142,7 +143,7 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], key: s
     terms, weights = model
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 1):
+        for batch in small_batches(batches, 1, BATCH):
             total = _hits(batch.column(1), terms) @ weights[:-1] + weights[-1]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))], ["key", "score"])
 
@@ -157,7 +158,7 @@ def remove_toxic(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], text: st
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index(text)
-            for part in small_batches([batch], at):
+            for part in small_batches([batch], at, BATCH):
                 total = _hits(part.column(at), terms) @ weights[:-1] + weights[-1]
                 yield part.filter(pa.array(total < np.log(threshold / (1 - threshold))))
 
