@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import words
+from ..operators.ranking import cumulative_before
 from ..session import run_dir
 from ..tables import read_table
 
@@ -75,6 +76,33 @@ def text_classifier_tuned(spark: SparkSession, data_dir: str, folds: int = 3, se
     return spark.createDataFrame(out, "num_features int, reg_param double, avg_auc double, best boolean")
 
 
+def best_threshold(model: PipelineModel, held_out: DataFrame) -> DataFrame:
+    """The ROC curve and F1 of a fitted classifier on texts it never saw, one row per distinct
+    probability. The model's own threshold is set to the one with the highest F1, marked ``best``.
+
+    Rows are counted per probability, and the counts below each are a distributed prefix sum."""
+    scored = model.transform(held_out).select(vector_to_array("probability")[1].alias("threshold"), "label")
+    counts = scored.groupBy("threshold").agg(F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives"))
+    below = cumulative_before(counts, "threshold", ["positives", "negatives"])
+    total = counts.agg(F.sum("positives").alias("all_positives"), F.sum("negatives").alias("all_negatives"))
+    hits, alarms = (F.col(f"all_{c}") - F.col(f"{c}_before") for c in ("positives", "negatives"))
+    curve = below.join(F.broadcast(total)).select(  # one row of totals
+        "threshold", "positives", "negatives", F.try_divide(hits, F.col("all_positives")).alias("true_positive_rate"),
+        F.try_divide(alarms, F.col("all_negatives")).alias("false_positive_rate"), (2 * hits / (hits + alarms + F.col("all_positives"))).alias("f1"))
+    best = curve.orderBy(F.col("f1").desc(), "threshold").first()
+    if best:
+        model.stages[-1].setThreshold(best["threshold"])
+    return curve.withColumn("best", F.col("threshold") == F.lit(best["threshold"] if best else None))
+
+
+def classifier_roc_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which probability the text classifier should say yes: about a fifth of the labelled texts, chosen
+    by a hash of their id, is kept from learning and judges every threshold."""
+    docs = training_rows(labelled_docs(spark, data_dir)).withColumn("_held_out", F.pmod(F.xxhash64("id"), F.lit(5)) == 0)
+    model = classifier_pipeline().fit(docs.where("NOT _held_out"))
+    return best_threshold(model, docs.where("_held_out"))
+
+
 # --- naive Bayes ------------------------------------------------------------------------------
 
 def naive_bayes_scores(train: DataFrame, score: DataFrame, smoothing: float = 1.0) -> DataFrame:
