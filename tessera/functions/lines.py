@@ -69,11 +69,16 @@ def libsvm_entries(lines: DataFrame, col: str = "line") -> DataFrame:
 
 
 def libsvm_vectors(lines: DataFrame, dim: int, col: str = "line") -> DataFrame:
-    """``(label, features)`` with ``features`` a sparse ML vector of size ``dim``."""
+    """``(label, features)`` with ``features`` an ML vector of size ``dim``. Indices ascend, as the format asks."""
     from pyspark.ml.functions import array_to_vector
-    ent = libsvm_entries(lines, col)
-    dense = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
-                        lambda i: F.coalesce(F.element_at(F.map_from_arrays("indices", "values"), i), F.lit(0.0)))
+    ent = libsvm_entries(lines, col).withColumn("indices", F.filter("indices", lambda i: i < dim))
+
+    def with_gap(i, n):  # the zeros since the index before, then the value
+        before = F.when(n > 0, F.get("indices", n - 1)).otherwise(-1)
+        return F.concat(F.array_repeat(F.lit(0.0), i - before - 1), F.array(F.get("values", n)))
+
+    last = F.when(F.size("indices") > 0, F.get("indices", F.size("indices") - 1)).otherwise(-1)
+    dense = F.concat(F.flatten(F.transform("indices", with_gap)), F.array_repeat(F.lit(0.0), F.lit(dim - 1) - last))
     return ent.select("label", array_to_vector(dense).alias("features"))
 
 

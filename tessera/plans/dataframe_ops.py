@@ -10,9 +10,9 @@ import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from ..operators import joins, rowid, sampling
+from ..operators.aggregates import Median, aggregate_by_key
 from ..session import prepare
 from .relational import views
 
@@ -184,16 +184,10 @@ def column_helpers(spark, data_dir):
                     F.array_join(F.array_distinct(F.split("p_type", " ")), ",").alias("type_words"))
 
 
-@F.pandas_udf(DoubleType())
-def _median(v: pd.Series) -> float:
-    return float(v.median()) if len(v.dropna()) else None
-
-
 def custom_aggregate(spark, data_dir):
-    """A user aggregate (vectorised pandas median) per order; an order has a handful of
-    lines, so each group handed to Python is small."""
-    li = _t(spark, data_dir, "lineitem")
-    return li.groupBy("l_orderkey").agg(_median(F.col("l_discount")).alias("median_discount"))
+    """A user aggregate, the exact median discount of each order, whose states merge: tasks
+    combine their own lines before the shuffle."""
+    return aggregate_by_key(_t(spark, data_dir, "lineitem"), "l_orderkey", "l_discount", Median(), "median_discount")
 
 
 CUSTOM_AGGREGATE_SQL = "SELECT l_orderkey, median(l_discount) AS median_discount FROM lineitem GROUP BY l_orderkey"
