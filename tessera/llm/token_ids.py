@@ -25,14 +25,17 @@ class _Words(dict):
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer, self.tokenize, self.characters = tokenizer, tokenizer.model.tokenize, _byte_characters()
+        self.punctuation = functools.lru_cache(maxsize=10_000)(self.whole)
 
     def __missing__(self, word: str) -> bytes | None:
         stem = word.rstrip(PUNCTUATION)
         if stem.isalpha():
-            text = f" {stem}".encode().decode("latin-1").translate(self.characters)
-            ids = array("I", [t.id for t in self.tokenize(text)]).tobytes()
             if stem != word:
-                ids += self.whole(word[len(stem):])
+                ids = self[stem] + self.punctuation(word[len(stem):])
+            else:
+                space = self.characters[32]
+                text = space + (stem if stem.isascii() else stem.encode().decode("latin-1").translate(self.characters))
+                ids = array("I", [t.id for t in self.tokenize(text)]).tobytes()
         elif word.startswith("\n") and word[1:2].strip():
             ids = self.whole(word)
         elif word[:1].strip():
