@@ -225,7 +225,7 @@ def word2vec_synonyms(spark: SparkSession, data_dir: str, word: str = "lorv", si
     tokens, whole lines) and the ``n`` nearest words to ``word`` by cosine similarity."""
     lines = read_table(spark, data_dir, "text_lines", spread=True).select(words(F.col("line"), unicode_space=False).alias("tokens"))
     w2v = Word2Vec(vectorSize=size, minCount=1, seed=seed, inputCol="tokens", outputCol="vec",
-                   numPartitions=max(1, spark.sparkContext.defaultParallelism // 2), maxIter=1)
+                   numPartitions=spark.sparkContext.defaultParallelism, maxIter=1)
     model = w2v.fit(lines.where(F.size("tokens") > 0))
     syn = model.findSynonyms(word, n)
     return ranked_synonyms(syn, word)

@@ -127,3 +127,15 @@ def test_stream_kmeans(spark, sf001):
     rows = vectors.stream_kmeans_vectors(spark, sf001).collect()
     assert {r["cluster"] for r in rows} == {0, 1}
     assert all(len(r["centre"]) == 120 for r in rows)
+
+
+def test_word_vectors_are_learned_on_every_core(spark, sf001, monkeypatch):
+    asked, learner = {}, mltext.Word2Vec
+
+    def noted(**settings):
+        asked.update(settings)
+        return learner(**settings)
+
+    monkeypatch.setattr(mltext, "Word2Vec", noted)
+    assert len(mltext.word2vec_synonyms(spark, sf001).collect()) == 5
+    assert asked["numPartitions"] == spark.sparkContext.defaultParallelism
