@@ -32,10 +32,10 @@ def run_folder_word_count(lines: DataFrame, work: str) -> DataFrame:
     words = lines.select(F.explode(split_on(F.col("value"), " ")).alias("word"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("word").agg(F.count(F.lit(1)).alias("count")).persist()
+        counts = batch.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
         kv.append_batch(counts.orderBy(F.col("count").desc(), "word"), per_batch, batch_id)
-        totals.add(counts, batch_id)
-        counts.unpersist()
+        # read back, not cached: a cached table keeps all shuffle partitions, however small the batch
+        totals.add(spark.read.schema("word string, count bigint").parquet(kv.batch_path(per_batch, batch_id)), batch_id)
 
     common.run(words, os.path.join(work, "checkpoint"), "append", write)
     return totals.read()
