@@ -122,3 +122,11 @@ def test_ranking_metrics_equal_plain_lists(spark, sf001):
         average.append(sum(sum(hits[:i + 1]) / (i + 1) for i, hit in enumerate(hits) if hit) / max(1, sum(hits)))
     got = evaluation.ranking_metrics(spark, sf001).first()
     assert (got["precision_at_5"], got["map"]) == (pytest.approx(np.mean(precision)), pytest.approx(np.mean(average)))
+
+
+def test_term_counts_move_their_rows_once(spark, tables_with):
+    data = tables_with("documents", {"doc_id": [1, 2, 2, None, None, 3, 4], "text": ["b a B", "a c", "c c", "d", "D e", None, " "]})
+    counts = features.count_vectorize(spark, data)
+    got = {(r["doc_id"], r["term"]): r["count"] for r in counts.collect()}
+    assert got == {(1, "a"): 1, (2, "a"): 1}  # c and d are in one document each, which has two rows
+    assert "ReusedExchange" in counts._jdf.queryExecution().executedPlan().toString()
