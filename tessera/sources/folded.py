stream_windows_orders: aggregate each batch once

Symptom: The sums of a batch's windows were computed twice, shuffled again to be added up, and merged once more when the table was read.
Evidence: On 2.9 million records the cached records went through the window aggregation in two stages, one of them only to look up keys in a table without rows; a third shuffle followed because the sums were grouped by the window and stored by its start.
Fix: The planner now sees that an empty table is empty and drops the join; the sums are grouped by the window's start; the first entries of a key-value table are stored as a snapshot, and a snapshot alone is read without merging. Later batches still compute their sums for the lookup too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1240 -> 1050 s, shuffle 4.07 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 8.91 -> 6.08 GB, longest task 33 -> 44 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 5731 -> 4457 s, shuffle 21.06 -> 11.83 GB, spill 4.08 -> 3.26 GB, read 48.86 -> 32.54 GB, longest task 74 -> 82 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 1 GB of input CPU 1345 -> 859 s, shuffle 4.07 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 8.91 -> 6.08 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -31,7 +31,7 @@ class FoldedTable:
             self.replace(self._merged(batch_id + 1, batch_id), batch_id)  # not from the snapshot that it replaces
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the whole table as of this batch."""
+        """Make ``rows`` the whole table as of this batch. They are merged already."""
         rows.select(*self.columns).write.mode("overwrite").parquet(self.folder("snapshots", batch_id))
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -41,9 +41,16 @@ class FoldedTable:
     def _merged(self, before: int | None, snapshot_before: int | None) -> DataFrame:
         early = lambda kind, end: [n for n in self._written(kind) if end is None or n < end]
         base = max(early("snapshots", snapshot_before), default=None)
-        folders = [self.folder("batches", n) for n in early("batches", before) if base is None or n > base]
-        folders += [] if base is None else [self.folder("snapshots", base)]
-        return self.merge(self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema))
+        batches = [self.folder("batches", n) for n in early("batches", before) if base is None or n > base]
+        snapshot = [] if base is None else [self.folder("snapshots", base)]
+        if not batches + snapshot:  # the limit shows the planner that there are no rows, so it leaves out what they would be joined to
+            return self.merge(self.spark.createDataFrame([], self.schema).limit(0))
+        rows = self.spark.read.schema(self.schema).parquet(*batches, *snapshot)
+        return self.merge(rows) if batches else rows
+
+    def begins(self, batch_id: int) -> bool:
+        """Whether no batch before this one has stored anything."""
+        return not any(n < batch_id for kind in ("batches", "snapshots") for n in self._written(kind))
 
     def folder(self, kind: str, batch_id: int) -> str:
         return os.path.join(self.path, kind, str(batch_id))
@@ -71,10 +78,16 @@ class KeyValueTable:
 
     def put(self, rows: DataFrame, batch_id: int) -> None:
         """Store entries, replacing those with the same keys."""
-        self.table.write(rows.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+        self.table.write(self._of(rows, batch_id), batch_id)
+
+    def _of(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows.withColumn("batch", F.lit(batch_id).cast("long"))
 
     def add(self, increments: DataFrame, batch_id: int) -> None:
         """Store the sums of the entries so far and ``increments``, which has one row for each key."""
+        if self.table.begins(batch_id):  # the increments are the whole table
+            self.table.replace(self._of(increments, batch_id), batch_id)
+            return
         same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in self.keys]
         old = self.table.read(batch_id).alias("old").join(increments.alias("new"), same, "left_semi")
         both = old.select(*self.keys, *self.values).unionByName(increments.select(*self.keys, *self.values))
@@ -82,7 +95,8 @@ class KeyValueTable:
 
     def of_batch(self, batch_id: int) -> DataFrame:
         """The entries that one batch has stored."""
-        return self.table.spark.read.schema(self.table.schema).parquet(self.table.folder("batches", batch_id)).select(*self.keys, *self.values)
+        kind = "batches" if batch_id in self.table._written("batches") else "snapshots"  # the first one may be the whole table
+        return self.table.spark.read.schema(self.table.schema).parquet(self.table.folder(kind, batch_id)).select(*self.keys, *self.values)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self.keys, *self.values)

@@ -95,6 +95,28 @@ def test_absolute_values(spark, work):
     assert {r["k"]: r["n"] for r in table.read().collect()} == {"a": 11, "b": 1010, None: 1001}
 
 
+def exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_first_entries_are_the_whole_table(spark, work):
+    """They are stored as they are, and read without merging, until another batch adds to them."""
+    table, kinds = KeyValueTable(spark, work, "k string", "n long"), "k string, n long"
+    for batch_id, rows in enumerate(([("a", 1), (None, 2), ("b", None)], [(None, 5), ("b", 7), ("c", None)])):
+        for _ in range(2):
+            table.add(spark.createDataFrame(rows, kinds), batch_id)
+            assert {r["k"] for r in table.of_batch(batch_id).collect()} == {k for k, _ in rows}
+        assert (exchanges(table.read()) == 0) == (batch_id == 0)
+    assert {r["k"]: r["n"] for r in table.read().collect()} == {"a": 1, None: 7, "b": 7, "c": None}
+
+
+def test_an_empty_table_is_not_joined(spark, work):
+    """The planner leaves out what would be joined to a table that has no rows yet."""
+    rows = spark.range(9).groupBy((F.col("id") % 3).alias("k")).agg(F.count("*").alias("n"))
+    empty = FoldedTable(spark, work, "k long, n long", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))).read(0)
+    assert exchanges(empty.join(rows, "k", "left_semi").unionByName(rows)) == exchanges(rows) == 1
+
+
 def test_word_store_ignores_replays(spark, sf0001):
     assert_same(words.kv_sink_word_counts(spark, sf0001), duck_for(sf0001), words.KV_SINK_WORD_COUNTS_SQL)
 
