@@ -38,15 +38,23 @@ class FoldedTable:
         """The table, or as it was before a batch. A batch that runs again thus starts from the same state."""
         return self._merged(before, before)
 
+    def has_rows(self) -> bool:
+        """Whether anything is stored. The rows need not be merged to tell."""
+        return not self._stored(None, None)[0].isEmpty()
+
     def _merged(self, before: int | None, snapshot_before: int | None) -> DataFrame:
+        rows, merged = self._stored(before, snapshot_before)
+        return rows if merged else self.merge(rows)
+
+    def _stored(self, before: int | None, snapshot_before: int | None) -> tuple[DataFrame, bool]:
+        """The rows of the newest snapshot and the batches after it, and whether they are merged."""
         early = lambda kind, end: [n for n in self._written(kind) if end is None or n < end]
         base = max(early("snapshots", snapshot_before), default=None)
         batches = [self.folder("batches", n) for n in early("batches", before) if base is None or n > base]
         snapshot = [] if base is None else [self.folder("snapshots", base)]
         if not batches + snapshot:  # the limit shows the planner that there are no rows, so it leaves out what they would be joined to
-            return self.merge(self.spark.createDataFrame([], self.schema).limit(0))
-        rows = self.spark.read.schema(self.schema).parquet(*batches, *snapshot)
-        return self.merge(rows) if batches else rows
+            return self.spark.createDataFrame([], self.schema).limit(0), False
+        return self.spark.read.schema(self.schema).parquet(*batches, *snapshot), not batches
 
     def begins(self, batch_id: int) -> bool:
         """Whether no batch before this one has stored anything."""

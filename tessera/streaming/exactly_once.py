@@ -68,11 +68,14 @@ class FinishedOnce:
 
     The watermark lies ``delay`` behind the latest event of the batches before. Rows for results
     that are complete by then go to a table of corrections, and a read merges them in, so no
-    record is lost however late it is. ``complete`` says when a row is complete, in microseconds."""
+    record is lost however late it is. ``complete`` says when a row is complete, in microseconds.
+    ``fixed`` means that a batch has one row for each result, and that all rows of a result are complete
+    at the same time, as those of a window are. Then only corrections can change a finished result,
+    and without any a read merges nothing."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame], complete: Column, delay: dt.timedelta):
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame], complete: Column, delay: dt.timedelta, fixed: bool = False):
         table = lambda name, schema, merge: FoldedTable(spark, os.path.join(path, name), schema, merge)
-        self.spark, self.merge, self.complete, self.delay = spark, merge, complete, delay // dt.timedelta(microseconds=1)
+        self.spark, self.merge, self.complete, self.delay, self.fixed = spark, merge, complete, delay // dt.timedelta(microseconds=1), fixed
         self.open, self.corrections = table("open", schema, merge), table("corrections", schema, merge)
         self.finished = FoldedTable(spark, os.path.join(path, "finished"), schema, lambda rows: rows, every=1 << 62)  # only ever appended to
         self.latest = table("latest", "event bigint", lambda rows: rows.agg(F.max("event").alias("event")))
@@ -84,8 +87,11 @@ class FinishedOnce:
         self.latest.replace(self.spark.createDataFrame([(now,)], "event bigint"), batch_id)
         passed = lambda event: F.lit(False) if event is None else self.complete <= event - self.delay
         rows = rows.persist()
-        self.corrections.write(rows.where(passed(before)), batch_id)
-        current = self.merge(self.open.read(batch_id).unionByName(rows.where(~passed(before)).select(*self.open.columns))).persist()
+        if self.fixed and self.open.begins(batch_id):  # nothing is late, and there is nothing to merge with
+            current = rows
+        else:
+            self.corrections.write(rows.where(passed(before)), batch_id)
+            current = self.merge(self.open.read(batch_id).unionByName(rows.where(~passed(before)).select(*self.open.columns))).persist()
         self.finished.write(current.where(passed(now)), batch_id)
         self.open.replace(current.where(~passed(now)), batch_id)
         current.unpersist()
@@ -93,7 +99,10 @@ class FinishedOnce:
 
     def read(self) -> DataFrame:
         """All results with their corrections, those still open included."""
-        return self.merge(self.finished.read().unionByName(self.corrections.read()).unionByName(self.open.read()))
+        results = self.finished.read().unionByName(self.open.read())
+        if self.fixed and not self.corrections.has_rows():
+            return results
+        return self.merge(results.unionByName(self.corrections.read()))
 
 
 def latest_event(records: DataFrame, time: str) -> int | None:

@@ -1,5 +1,6 @@
 """Stream state on small made-up records: nothing is lost or counted twice, in any order and after replays."""
 
+import datetime as dt
 import os
 import random
 import tempfile
@@ -41,6 +42,21 @@ def test_windows_keep_lagging_partitions(spark, sf0001, work):
     assert spark.read.parquet(os.path.join(work, "windows", "corrections", "batches", "*")).count() > 0
 
 
+def test_windows_are_merged_only_with_corrections(spark, work):
+    """Orders made up for the test. Only the third batch has one that comes too late for its window."""
+    at = lambda hour, minute: dt.datetime(2024, 5, 1, hour, minute, 7)
+    batches = [[(0, at(1, 0)), (1, at(1, 0)), (2, at(20, 30))], [(3, at(20, 30)), (4, at(20, 31))], [(5, at(1, 0)), (5, at(1, 0))]]
+    folder = tempfile.mkdtemp(prefix="orders-")
+    for i, rows in enumerate(batches):
+        feed = [("t", 0, offset, ts, None, '{"id":7,"price":10}') for offset, ts in rows]
+        spark.createDataFrame(feed, common.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        found = orders.run_sales_per_minute(common.folder_stream(spark, folder, common.FEED_SCHEMA), work)
+        assert (exchanges(found) == 0) == (i < 2)
+        counts = {(r["window_start"].hour, r["window_start"].minute): (r["orders"], r["total_price"]) for r in found.collect()}
+        assert counts == [{(1, 0): (2, 20), (20, 30): (1, 10)}, {(1, 0): (2, 20), (20, 30): (2, 20), (20, 31): (1, 10)},
+                          {(1, 0): (3, 30), (20, 30): (2, 20), (20, 31): (1, 10)}][i]
+
+
 def test_hours_keep_lagging_partitions(spark, sf0001, work):
     assert_same(clicks.run_clicks_per_os_hour(lagging(spark, sf0001, "click_feed"), work), duck_for(sf0001), batch_clicks.CLICKS_PER_OS_HOUR_SQL)
 
