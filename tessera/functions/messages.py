order_running_totals: cut only large products into minutes

Symptom: 341 MB were shuffled for 2.8 million orders, more than four times the orders themselves.
Evidence: Each order's minute was summed up in a summary of 2.5 million rows, nearly one for each order, and the summary was shuffled three times. The planner also took the two uses of the de-duplicated orders for different ones, so it could not share a shuffle between them.
Fix: Only products with over 10,000 orders are cut into minutes, at most the 10,000 largest, so the broadcast list of them stays small at any size. Minute totals come from the last row of each window, and valid_orders groups its rows so that both uses share one shuffle. A null amount now counts as nothing; it used to make the sum null in a minute without amounts (valid orders have none).
Effect: at 1 GB of input CPU 1016 -> 940 s, shuffle 3.34 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 37 -> 38 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 4586 -> 4424 s, shuffle 18.89 -> 10.42 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.41 GB, longest task 61 -> 58 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 902 -> 901 s, shuffle 3.34 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -89,11 +89,14 @@ def valid_orders(feed: DataFrame, extra: list[str] | None = None) -> DataFrame:
     Only the identity, ``extra`` columns, ``product_id`` and ``price`` are kept, and
     the big ``value`` text is dropped *before* the de-duplication shuffle, so the
     shuffle moves a few dozen bytes per record. Redelivered copies are identical
-    rows, so any copy may be kept."""
+    rows, so any copy may be kept.
+
+    A job may use the result twice. The planner takes two uses of ``dropDuplicates`` for
+    different aggregations, so that each shuffles its rows again; with ``groupBy`` it
+    knows them as the same."""
     keep = list(dict.fromkeys(IDENTITY + (extra or [])))
-    parsed = parse_orders(feed, keep=keep)
-    return (parsed.where(F.col("reason").isNull()).drop("reason")
-            .dropDuplicates(IDENTITY))
+    parsed = parse_orders(feed, keep=keep).where(F.col("reason").isNull()).drop("reason")
+    return parsed.groupBy(*IDENTITY).agg(*[F.first(c).alias(c) for c in parsed.columns if c not in IDENTITY])
 
 
 def click_fields(value: Column) -> Column:

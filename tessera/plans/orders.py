@@ -187,8 +187,8 @@ FROM v GROUP BY product_id
 
 def order_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product in (ts, partition, offset) order: running revenue and seconds since
-    the product's previous order. Windows are cut per (product, minute) so a hot
-    product is spread over many tasks."""
+    the product's previous order. The windows of large products are cut per minute, so
+    a hot product is spread over many tasks."""
     v = _orders(spark, data_dir, ["ts"])
     out = ranking.running_sum_and_gap(v, "product_id", "ts", ["partition", "offset"], "price")
     return out.select("partition", "offset", "product_id", "running_total", "gap_seconds")
